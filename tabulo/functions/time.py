@@ -24,7 +24,7 @@ def parse_submitted_text(c: Column | str) -> Column:
 def local_written_date(c: Column | str) -> Column:
     """The calendar date written in the submission text (local, not converted); null if unparseable."""
     c = _col(c)
-    written = F.try_to_date(F.substring(c, 1, 10), F.lit("yyyy/MM/dd"))
+    written = F.try_to_date(F.substring(c, 1, 10), "yyyy/MM/dd")
     return F.when(parse_submitted_text(c).isNotNull(), written)
 
 
