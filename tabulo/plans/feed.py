@@ -18,6 +18,8 @@ from tabulo.operators.compare import compare_cohorts, level_shares
 from tabulo.operators.crosstab import two_way
 from tabulo.operators.current import current_answers
 from tabulo.operators.encode import LIKERT, YES_NO, encode_value
+from tabulo.operators.report import CROSSTAB, FREQUENCY, REPORT_COLUMNS, survey_report
+from tabulo.plans.codebook import REPORT_FREQUENCIES, REPORT_PAIRS
 from tabulo.operators.shares import with_share
 from tabulo.operators.validate import split_valid
 from tabulo.session import output_folder, write_and_read
@@ -232,3 +234,49 @@ def approx_completion_time_quantiles(spark: SparkSession, root: str) -> DataFram
     return out.select(
         "form_id", "responses", F.col("_q")[0].alias("p50_seconds"), F.col("_q")[1].alias("p90_seconds")
     )
+
+
+def feed_survey_report(spark: SparkSession, root: str) -> DataFrame:
+    """The two-cohort report rebuilt per form over the feed's current answers; written.
+
+    Frequency tables cover the study's questions over the current answers of
+    each form (a skipped question has no row and is not counted); the seven
+    two-way tables pair each response's codes (the role as cleaned text), and
+    drop responses missing either side. Columns: form_id, then the report's.
+    """
+    current = known_current_answers(spark, root).where(F.col("form_kind") == F.col("question_kind"))
+    coded = _encoded(current, spark, root, coded_only=False)
+    freq_pairs = [(k, q) for k, qs in REPORT_FREQUENCIES.items() for q in qs]
+    wanted = F.lit(False)
+    for k, q in freq_pairs:
+        wanted = wanted | ((F.col("form_kind") == k) & (F.col("alias") == q))
+    freq = coded.where(wanted).select(
+        "form_id",
+        F.col("form_kind").alias("cohort"),
+        F.lit(FREQUENCY).alias("kind"),
+        F.col("alias").alias("row_question"),
+        F.lit(None).cast("string").alias("col_question"),
+        clean("answer").alias("row_value"),
+        F.lit(None).cast("string").alias("col_value"),
+    )
+    aliases = sorted({a for _, r, c in REPORT_PAIRS for a in (r, c)})
+    per = coded.where(F.col("alias").isin(*aliases)).groupBy("response_id", "form_id", "form_kind").agg(
+        *[
+            F.max(F.when(F.col("alias") == a, clean("answer") if a == "role" else F.col("code").cast("string"))).alias(a)
+            for a in aliases
+        ]
+    )
+    pairs = [
+        per.where(F.col("form_kind") == k).select(
+            "form_id",
+            F.col("form_kind").alias("cohort"),
+            F.lit(CROSSTAB).alias("kind"),
+            F.lit(r).alias("row_question"),
+            F.lit(c).alias("col_question"),
+            F.col(r).alias("row_value"),
+            F.col(c).alias("col_value"),
+        )
+        for k, r, c in REPORT_PAIRS
+    ]
+    report = survey_report([freq, *pairs], by=["form_id"]).select("form_id", *REPORT_COLUMNS)
+    return write_and_read(report, output_folder(spark, "feed_survey_report"))
