@@ -18,8 +18,9 @@ from tabulo.functions.text import clean, null_if_missing_token, strip_bom
 
 # A record: quoted cells (anything up to the closing quote) or unquoted text, up to a line end.
 RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++)*+)(?:\r?\n|$)'
-# A cell: a quoted cell or text without comma or quote, after the start or a comma.
-CELL_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^",]*+)'
+# A cell: a comma, then a quoted cell or text without comma or quote. Records get a
+# leading comma, so every match is non-empty and an empty first cell is kept.
+CELL_PATTERN = r',("(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def records(content: Column) -> Column:
@@ -30,7 +31,7 @@ def records(content: Column) -> Column:
 
 def cells(record: Column) -> Column:
     """A record's cell texts, unquoted."""
-    raw = F.regexp_extract_all(record, F.lit(CELL_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CELL_PATTERN), 1)
     return F.transform(raw, _unquote_lambda)
 
 
