@@ -128,7 +128,7 @@ def start_hourly_counts(stream: DataFrame, target: str, checkpoint: str, delay:
     counted = counted_for_hourly_window(stream.select("response_id", "question_id", "revision", "form_id",
                                                       "answered_at", "received_at"))
     distinct = counted.withWatermark("answered_at", delay).dropDuplicatesWithinWatermark(FEED_KEY)
-    counts = hourly_counts(distinct).withWatermark("window_start", delay)
+    counts = hourly_counts(distinct)
     writer = counts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(target)
