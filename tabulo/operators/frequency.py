@@ -53,13 +53,42 @@ def order_by_value(freq: DataFrame) -> DataFrame:
     return freq.orderBy(F.asc_nulls_last("value"))
 
 
+def ordered_positions(df: DataFrame, order: list[Column], out: str = "position") -> DataFrame:
+    """Add ``out``: the 1-based place of each row under ``order``, which must be a total order.
+
+    No task holds more than one sort partition. A global sort range-partitions
+    the rows; ``monotonically_increasing_id`` then encodes each row's partition
+    (the upper bits) and its index inside that partition (the lower 33 bits). The
+    tagged table is checkpointed to the shared checkpoint folder, so that
+    partitions and indices stay fixed and survive a lost executor. The row count
+    of each partition gives its offset; that table has one row per sort partition,
+    a size bounded by the partition count, so it is broadcast back.
+    """
+    from tabulo.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    tagged = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id())
+    tagged = tagged.checkpoint(eager=True)
+    part = F.shiftright(F.col("_row_id"), 33)
+    sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = sizes.select("_part", (F.sum("_n").over(before) - F.col("_n")).alias("_offset"))
+    inside = F.col("_row_id") - F.shiftleft(F.col("_part"), 33)
+    return (
+        tagged.withColumn("_part", part)
+        .join(F.broadcast(offsets), "_part", "inner")
+        .withColumn(out, (F.col("_offset") + inside + 1).cast("long"))
+        .drop("_row_id", "_part", "_offset")
+    )
+
+
 def with_count_position(freq: DataFrame) -> DataFrame:
     """Add ``position``: 1 for the most frequent value, ties by value ascending, null last.
 
-    The ranking runs over the already aggregated table (one row per distinct answer).
+    The input holds one row per distinct value, so (count, value) orders it totally.
     """
-    w = Window.orderBy(F.desc("count"), F.col("value").asc_nulls_last())
-    return freq.withColumn("position", F.row_number().over(w).cast("int"))
+    ranked = ordered_positions(freq, [F.desc("count"), F.col("value").asc_nulls_last()])
+    return ranked.withColumn("position", F.col("position").cast("int"))
 
 
 def value_counts(values: Column, df: DataFrame) -> DataFrame:

@@ -157,3 +157,15 @@ def test_empty_input_gives_empty_tables_and_zero_unmapped(spark):
     coded = encode_columns(df, labels(spark), {"x_code": ("x", "likert")})
     assert unmapped_counts(coded, {"x": "x_code"}).first().unmapped == 0
     assert two_way(coded, "x", "x_code").count() == 0
+
+
+def test_ordered_positions_across_many_partitions(spark):
+    from tabulo.operators.frequency import ordered_positions
+
+    # Made-up counts with heavy ties, spread over many sort partitions; a null value ranks last among its ties.
+    rows = [(f"v{i:04d}", (i * 7919) % 13) for i in range(3000)] + [(None, 5)]
+    df = spark.createDataFrame(rows, "value string, count bigint").repartition(16)
+    order = [F.desc("count"), F.col("value").asc_nulls_last()]
+    got = [(r.position, r.value) for r in ordered_positions(df, order).collect()]
+    expected = sorted(rows, key=lambda r: (-r[1], r[0] is None, r[0] or ""))
+    assert sorted(got) == [(i + 1, v) for i, (v, _) in enumerate(expected)]
