@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulo.functions.numbers import pct
 from tabulo.functions.text import clean
 from tabulo.operators.compare import compare_cohorts, level_shares
 from tabulo.operators.crosstab import two_way, wide_counts, wide_row_percent
@@ -206,6 +207,35 @@ def likert_valid_percent(spark: SparkSession, root: str) -> DataFrame:
     return level_shares(_likert_long(spark, root), "level", ["cohort", "question"])
 
 
+def likert_agreement_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort and Likert question: valid answers and the shares that agree, are neutral or disagree.
+
+    Agree is code 4 or 5, neutral 3, disagree 1 or 2; answers that could not be
+    coded are left out of every count. ``net_percent`` is agree minus disagree,
+    as a share of the valid answers. One aggregation with map-side partial
+    counts, so a question holding most of the rows never gathers them in a task.
+    """
+    long = _likert_long(spark, root).where(F.col("level").isNotNull())
+    counts = long.groupBy("cohort", "question").agg(
+        F.count(F.lit(1)).alias("valid"),
+        F.count_if(F.col("level") >= 4).alias("agree"),
+        F.count_if(F.col("level") == 3).alias("neutral"),
+        F.count_if(F.col("level") <= 2).alias("disagree"),
+    )
+    return counts.select(
+        "cohort",
+        "question",
+        "valid",
+        "agree",
+        "neutral",
+        "disagree",
+        pct("agree", "valid").alias("agree_percent"),
+        pct("neutral", "valid").alias("neutral_percent"),
+        pct("disagree", "valid").alias("disagree_percent"),
+        pct(F.col("agree") - F.col("disagree"), F.col("valid")).alias("net_percent"),
+    )
+
+
 # Frequency tables
 
 

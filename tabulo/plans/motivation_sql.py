@@ -183,6 +183,20 @@ FROM n
 """
 
 
+LIKERT_AGREEMENT_SUMMARY_SQL = f"""
+WITH c AS (
+    SELECT cohort, question, count(*) AS valid, count(*) FILTER (WHERE level >= 4) AS agree,
+           count(*) FILTER (WHERE level = 3) AS neutral, count(*) FILTER (WHERE level <= 2) AS disagree
+    FROM ({_LIKERT_LONG}) WHERE level IS NOT NULL GROUP BY ALL
+)
+SELECT cohort, question, CAST(valid AS BIGINT) AS valid, CAST(agree AS BIGINT) AS agree,
+       CAST(neutral AS BIGINT) AS neutral, CAST(disagree AS BIGINT) AS disagree,
+       {pct('agree', 'valid')} AS agree_percent, {pct('neutral', 'valid')} AS neutral_percent,
+       {pct('disagree', 'valid')} AS disagree_percent, {pct('agree - disagree', 'valid')} AS net_percent
+FROM c
+"""
+
+
 def _frequency(cohort: str, dropna: bool) -> str:
     cols = [c for c in ANSWER_COLUMNS[cohort] if c != "comment"]
     long = union_all(
@@ -252,6 +266,7 @@ SQL = {
     "campus_compare_lab_helps": CAMPUS_COMPARE_LAB_HELPS_SQL,
     "likert_distribution": LIKERT_DISTRIBUTION_SQL,
     "likert_valid_percent": LIKERT_VALID_PERCENT_SQL,
+    "likert_agreement_summary": LIKERT_AGREEMENT_SUMMARY_SQL,
     "general_frequency_tables": GENERAL_FREQUENCY_TABLES_SQL,
     "general_frequency_tables_dropna": GENERAL_FREQUENCY_TABLES_DROPNA_SQL,
     "research_frequency_tables": RESEARCH_FREQUENCY_TABLES_SQL,
