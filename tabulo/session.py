@@ -26,24 +26,22 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tabul
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and written tables.
 
-    On a cluster the setting must point at storage every executor sees. When it is
-    unset and Spark runs in local mode, a fresh folder is made and set, since the
+    It is the one named by ``spark.checkpoint.dir`` or already set on the context; on
+    a cluster it must be storage that every executor sees. When neither is set and
+    Spark runs in local mode, a fresh folder is made and set on the context, since the
     local machine is then the whole cluster.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="tabulo-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="tabulo-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def output_folder(spark: SparkSession, name: str) -> str:
