@@ -102,14 +102,25 @@ def mix(docs: DataFrame, key: list[str], seed: int = 11, weights: tuple[int, ...
     )
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """Add ``size`` in words and ``quality`` to documents; both replace columns of that name."""
-    return docs.withColumns({"size": word_count(F.col("text")), "quality": text_quality(F.col("text"))})
+def measures() -> dict[str, Column]:
+    """A document's size in words and its quality weight."""
+    return {"size": word_count(F.col("text")), "quality": text_quality(F.col("text"))}
+
+
+def mixed_corpus(docs: DataFrame) -> DataFrame:
+    """The mix itself: every document as often as it is taken, with its columns unchanged."""
+    tagged = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "mixing_documents")
+    rows = tagged.select("_row", "doc_id", "source", *[c.alias(name) for name, c in measures().items()])
+    copies = mix(rows, ["doc_id"]).where("copies > 0").select("_row", F.col("copies").alias("_copies"))
+    repeated = tagged.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    return repeated.select(docs.columns)
 
 
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The mix of all documents by source: the words it takes of each, repeats counted."""
-    docs = measured(table(spark, tables, "documents").select("doc_id", "source", "text"))
-    return mix(docs.drop("text"), ["doc_id"]).select(
+    docs = table(spark, tables, "documents").select(
+        "doc_id", "source", *[c.alias(name) for name, c in measures().items()]
+    )
+    return mix(docs, ["doc_id"]).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
     )

@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulo.llm.common import saved, table
@@ -176,25 +176,34 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return ToxicityModel(stems, fit_logistic(x, chance, ridge=1e-5, steps=600))
 
 
-def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the chance that the ``text`` is toxic; null and empty texts have the lowest."""
+def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "score") -> DataFrame:
+    """Add ``out``, the chance that the ``text`` is toxic; null and empty texts have the lowest."""
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: float(sigmoid(decision(stem_rates(t, model.stems), model.weights)))).astype(float)
 
-    return docs.withColumn("score", score("text"))
+    return docs.withColumn(out, score(text))
 
 
-def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """A toxicity score for every document.
+def held_out() -> Column:
+    """Documents kept out of the training: those whose id's CRC-32 is divisible by 5, or without id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
-    Documents whose id's CRC-32 is divisible by 5 are held out of the training.
-    """
+
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Drop the documents that are more likely toxic than not; all columns pass unchanged."""
+    seen = docs.select("doc_id", "text").where(~held_out())
+    model = fit_toxicity_model(seen, labels.select("doc_id", "toxic").where(~held_out()))
+    scored = with_toxicity(docs, model, out="_toxicity")
+    return scored.where("_toxicity < 0.5").select(docs.columns)
+
+
+def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """A toxicity score for every document, learned without the held-out ones."""
     docs = table(spark, tables, "documents").select("doc_id", "text")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
     labels = table(spark, tables, "labels").select("doc_id", "toxic")
-    model = fit_toxicity_model(docs.where(~held_out), labels.where(~held_out))
+    model = fit_toxicity_model(docs.where(~held_out()), labels.where(~held_out()))
     return with_toxicity(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
