@@ -9,7 +9,7 @@ expressions and aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulo.llm.common import WORD, saved, table
@@ -86,46 +86,53 @@ def features() -> list[Column]:
     ]
 
 
-def with_group(rows: DataFrame, least: int) -> DataFrame:
-    """Add ``group``: the language and source, or a wider one where fewer than ``least`` rows are alike.
+def groups(rows: DataFrame, least: int) -> DataFrame:
+    """The ``group`` that each language and source is judged in, as rows (``_lang``, ``_source``, ``group``).
 
-    Small sources of a language are pooled, and what is then still small is pooled overall.
+    That is the pair itself, or a wider group where fewer than ``least`` rows are alike:
+    small sources of a language are pooled, and what is then still small is pooled
+    overall. The windows see one row per language and source.
     """
-    sizes = None
-    rows = rows.withColumn("group", F.to_json(F.struct("lang", "source")))
-    for wider in (F.concat(F.lit("pooled "), F.to_json(F.struct("lang"))), F.lit("pooled")):
-        sizes = rows.where("fits").groupBy("group").agg(F.count("*").alias("_n"))
-        rows = rows.join(sizes, "group", "left").withColumn(
-            "group", F.when(F.col("_n") >= least, F.col("group")).otherwise(wider)
-        )
-        rows = rows.drop("_n")
-    return rows
-
-
-def _spread(count: int) -> list[tuple[int, int]]:
+    sizes = rows.groupBy("lang", "source").agg(F.sum(F.col("fits").cast("long")).alias("n"))
+    large = F.col("n") >= least
+    pooled = F.sum(F.when(~large, F.col("n"))).over(Window.partitionBy("lang"))
+    own = F.to_json(F.struct("lang", "source"))
+    language = F.concat(F.lit("pooled "), F.to_json(F.struct("lang")))
+    group = F.when(large, own).when(pooled >= least, language).otherwise("pooled")
+    return sizes.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), group.alias("group"))
+
+
+def _pairs(count: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(count) for j in range(i + 1)]
 
 
-def estimate(rows: DataFrame, floors: tuple[float, ...]) -> DataFrame:
-    """Mean and Cholesky factor of the covariance for each ``group`` and ``start``.
+def sums(size: int) -> list[Column]:
+    """The count of rows and the sums that their means and covariances follow from."""
+    single = [F.sum(f"x{i}").alias(f"s{i}") for i in range(size)]
+    return [F.count("*").alias("n"), *single, *[F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"s{i}{j}") for i, j in _pairs(size)]]
+
 
-    The covariance of the closest half is scaled to that of normal rows, and ``floors``,
-    the smallest spread taken seriously, are added, so it is regular even where a
-    statistic is constant. ``log_det`` tells how close together the rows lie.
+def estimate(summed: DataFrame, floors: tuple[float, ...], scale: float) -> DataFrame:
+    """Means, Cholesky factor of the covariance and its ``log_det`` from the ``sums`` of each group.
+
+    The covariance is multiplied by ``scale``, and the squares of ``floors``, the smallest
+    spread taken seriously, are added, so it is regular even where a statistic is constant.
     """
     size = len(floors)
-    moments = [F.avg(f"x{i}").alias(f"m{i}") for i in range(size)]
-    moments += [F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i, j in _spread(size)]
-    fitted = rows.groupBy("group", "start").agg(*moments)
-    for i, j in _spread(size):
-        value = HALF_SCALE * F.col(f"c{i}{j}") + (floors[i] ** 2 if i == j else 0.0)
+    fitted = summed.withColumns({f"m{i}": F.col(f"s{i}") / F.col("n") for i in range(size)})
+    for i, j in _pairs(size):
+        value = scale * (F.col(f"s{i}{j}") / F.col("n") - F.col(f"m{i}") * F.col(f"m{j}"))
+        if i == j:
+            value = F.greatest(value, F.lit(0.0)) + floors[i] ** 2
         for k in range(j):
             value = value - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
         fitted = fitted.withColumn(f"l{i}{j}", F.sqrt(value) if i == j else value / F.col(f"l{j}{j}"))
     log_det = sum((F.log(F.col(f"l{i}{i}")) for i in range(size)), F.lit(0.0))
-    return fitted.select(
-        "group", "start", *[f"m{i}" for i in range(size)], *[f"l{i}{j}" for i, j in _spread(size)], log_det.alias("log_det")
-    )
+    return fitted.select("group", "start", *_parameters(size), log_det.alias("log_det"))
+
+
+def _parameters(size: int) -> list[str]:
+    return [f"m{i}" for i in range(size)] + [f"l{i}{j}" for i, j in _pairs(size)]
 
 
 def squared_distance(size: int) -> Column:
@@ -140,32 +147,41 @@ def squared_distance(size: int) -> Column:
 
 
 def closest_half(rows: DataFrame, estimates: DataFrame, size: int) -> DataFrame:
-    """The half of each group's rows nearest to its current estimate, ties included."""
-    near = rows.join(estimates, ["group", "start"]).withColumn("_d", squared_distance(size))
-    limits = near.groupBy("group", "start").agg(F.percentile_approx("_d", 0.5, 10_000).alias("_half"))
-    return near.select("group", "start", "_d", *[f"x{i}" for i in range(size)]).join(limits, ["group", "start"]).where(
-        "_d <= _half"
-    )
+    """The ``sums`` over the half of each group's rows nearest to its current estimate.
+
+    Rows are summed in rings whose squared distances differ by a tenth at most, and the
+    inner rings that reach half of the rows are added up. So one pass is enough, and no
+    task holds a group.
+    """
+    ring = F.floor(8 * F.log2(squared_distance(size) + 1e-6))
+    rings = rows.join(estimates, "group").groupBy("group", "start", ring.alias("ring")).agg(*sums(size))
+    group = Window.partitionBy("group", "start")
+    inside = F.coalesce(F.sum("n").over(group.orderBy("ring").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    inner = rings.withColumns({"_inside": inside, "_all": F.sum("n").over(group)}).where("2 * _inside < _all")
+    added = [c for c in rings.columns if c not in ("group", "start", "ring")]
+    return inner.groupBy("group", "start").agg(*[F.sum(c).alias(c) for c in added])
 
 
 def core_estimates(rows: DataFrame, floors: tuple[float, ...], steps: int) -> DataFrame:
     """The minimum-covariance-determinant estimate of each ``group`` of ``rows`` (``x0``, ``x1``...).
 
-    Two starts are refined by ``steps`` concentration steps, each of which can only
-    lower the determinant: the rows nearest to the medians, and all rows. The one with
+    Two starts are refined by ``steps`` concentration steps, each of which lowers the
+    determinant: the medians with the spread of ``floors``, and all rows. The one with
     the smaller determinant is taken.
     """
     size = len(floors)
-    medians = rows.groupBy("group").agg(*[F.percentile_approx(f"x{i}", 0.5, 10_000).alias(f"m{i}") for i in range(size)])
-    unit = {f"l{i}{j}": F.lit(floors[i] if i == j else 0.0) for i, j in _spread(size)}
-    central = medians.withColumns({"start": F.lit(0), **unit})
-    started = rows.withColumn("start", F.explode(F.array(F.lit(0), F.lit(1))))
-    whole = estimate(started.where("start = 1"), floors).drop("log_det")
-    estimates = saved(central.unionByName(whole), "core_estimates")
+    medians = [F.percentile_approx(f"x{i}", 0.5, 1_000).alias(f"median{i}") for i in range(size)]
+    first = saved(rows.groupBy("group").agg(*sums(size), *medians), "core_start")
+    unit = [F.lit(floors[i] if i == j else 0.0).alias(f"l{i}{j}") for i, j in _pairs(size)]
+    central = first.select(
+        "group", F.lit(0).alias("start"), *[F.col(f"median{i}").alias(f"m{i}") for i in range(size)], *unit
+    )
+    whole = estimate(first.withColumn("start", F.lit(1)), floors, 1.0).drop("log_det")
+    estimates = central.unionByName(whole)
     for _ in range(steps):
-        estimates = saved(estimate(closest_half(started, estimates, size), floors), "core_estimates")
-    best = estimates.groupBy("group").agg(F.min_by(F.struct(*estimates.columns[1:]), F.struct("log_det", "start")).alias("_e"))
-    return best.select("group", "_e.*").drop("start", "log_det")
+        estimates = saved(estimate(closest_half(rows, estimates, size), floors, HALF_SCALE), "core_estimates")
+    best = F.min_by(F.struct(*_parameters(size)), F.struct("log_det", "start"))
+    return saved(estimates.groupBy("group").agg(best.alias("_e")).select("group", "_e.*"), "core_best")
 
 
 def judge(
@@ -173,7 +189,7 @@ def judge(
     floors: tuple[float, ...] = FLOORS,
     limit: float = LIMIT,
     least: int = LEAST_ROWS,
-    steps: int = 4,
+    steps: int = 3,
 ) -> DataFrame:
     """Add ``base_failed``, ``distance`` and ``kept`` to rows of statistics with ``lang`` and ``source``.
 
@@ -185,7 +201,9 @@ def judge(
     """
     xs = {f"x{i}": x for i, x in enumerate(features())}
     rows = stats.withColumn("base_failed", base_failed()).withColumn("fits", ~F.col("base_failed")).withColumns(xs)
-    rows = saved(with_group(rows, least), "outlier_rows")
+    found = saved(groups(rows, least), "outlier_groups")
+    same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
+    rows = rows.join(found, same)
     estimates = core_estimates(rows.where("fits").select("group", *xs), floors, steps)
     judged = rows.join(estimates, "group", "left").withColumn("distance", F.sqrt(squared_distance(len(floors))))
     near = F.coalesce(F.col("distance") <= limit**0.5, F.lit(True))
