@@ -55,12 +55,6 @@ def _encoded(current: DataFrame, spark: SparkSession, root: str, coded_only: boo
     return encode_value(current, table(spark, root, "scale_labels"), F.col("answer"), "scale", out="code")
 
 
-def answers_current_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The current-answer table: the latest revision per (response, question); written."""
-    current = current_answers(feed(spark, root))
-    return write_and_read(current, output_folder(spark, "current_answers"))
-
-
 def answers_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Feed rows that fail the catalogue checks, with the reason; valid rows go to their own table.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -49,6 +50,11 @@ def output_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tabulo/{name}/{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The lasting folder of an incremental job for one source: later calls go on where it stopped."""
+    return f"{checkpoint_root(spark)}/tabulo/{name}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def write_and_read(df, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None):
     """Write ``df`` as Parquet and return the table read back, which also cuts the lineage."""
     writer = df.write.mode(mode)

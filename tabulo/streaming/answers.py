@@ -4,9 +4,16 @@
   revision and cleaned answer; every change emits -1 for the old value and +1
   for the new one, and each micro-batch folds those deltas into the small
   per-form frequency table.
-* Hourly counts: event-time windows with a watermark, emitted once final.
+* Hourly counts: every micro-batch publishes the windows that it changes, so rows
+  may arrive in any order.
 * Late quarantine: rows received more than a day after they were answered go
   to a quarantine table, the rest to the main table.
+* Current answers: every micro-batch is merged into the table of current answers.
+
+Repeated deliveries are found by comparing a batch with the stored rows of the days it
+touches, so no row is dropped for coming late, and no state grows with the feed. The
+jobs keep their tables and progress in a lasting folder and go on from there when they
+are called again.
 """
 
 from __future__ import annotations
@@ -21,8 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tabulo.functions.text import clean
+from tabulo.operators.current import merge_current
 from tabulo.operators.shares import with_share
-from tabulo.session import output_folder
+from tabulo.session import job_folder
 from tabulo.sources.tables import table
 from tabulo.streaming.common import batch_folder, read_batches, read_latest, table_stream
 
@@ -30,6 +38,7 @@ from tabulo.streaming.common import batch_folder, read_batches, read_latest, tab
 # workers need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+FEED_COLUMNS = ("response_id", "form_id", "question_id", "revision", "answer", "answered_at", "received_at")
 FEED_KEY = ["response_id", "question_id", "revision"]
 DELTA_SCHEMA = "form_id bigint, question_id bigint, value string, delta bigint"
 STATE_SCHEMA = "revision int, form_id bigint, value string"
@@ -89,9 +98,9 @@ def current_frequency(spark: SparkSession, target: str) -> DataFrame:
     return with_share(counts, ["form_id", "question_id"]).select("form_id", "question_id", "value", "count", "percent")
 
 
-def answer_stream_current_frequency(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the answer feed into up-to-date per-form frequency tables; return the final tables."""
-    folder = output_folder(spark, "answer_stream_current_frequency")
+def answer_stream_current_frequency(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Stream the answer feed into up-to-date per-form frequency tables; return the tables so far."""
+    folder = folder or job_folder(spark, "answer_stream_current_frequency", root)
     stream = known_answer_stream(
         table_stream(spark, root, "answers"), table(spark, root, "forms"), table(spark, root, "questions")
     )
@@ -100,6 +109,43 @@ def answer_stream_current_frequency(spark: SparkSession, root: str) -> DataFrame
     return current_frequency(spark, f"{folder}/counts")
 
 
+def start_current_answers(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True):
+    """Start merging the feed into versions of the current-answer table under ``target``."""
+    schema = stream.schema
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        current = read_latest(batch.sparkSession, target, schema, before=batch_id).select(*batch.columns)
+        merge_current(current, batch).write.mode("overwrite").parquet(batch_folder(target, batch_id))
+
+    return _start(stream, merge, checkpoint, available_now)
+
+
+def answers_current_upsert(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The current-answer table, the latest revision per (response, question), with what has arrived merged in."""
+    folder = folder or job_folder(spark, "answers_current_upsert", root)
+    stream = table_stream(spark, root, "answers").select(*FEED_COLUMNS)
+    start_current_answers(stream, f"{folder}/table", f"{folder}/checkpoint").awaitTermination()
+    return read_latest(spark, f"{folder}/table", stream.schema)
+
+
+def _start(stream: DataFrame, write, checkpoint: str, available_now: bool):
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def not_stored(batch: DataFrame, stored: DataFrame, day: str) -> DataFrame:
+    """The distinct feed rows of a batch that are not among the stored ones.
+
+    Copies of a row agree in ``day``, a partition column of ``stored``, so only the
+    stored days that the batch touches are read.
+    """
+    batch = batch.dropDuplicates(FEED_KEY)
+    days = [r[day] for r in batch.select(day).distinct().collect()]  # one value per calendar day
+    known = stored.where(F.col(day).isin(days)).select(*FEED_KEY)
+    return batch.join(known, FEED_KEY, "left_anti")
+
+
 def counted_for_hourly_window(df: DataFrame) -> DataFrame:
     """Rows that count for their hourly window: received at most a day after the window ends."""
     window_end = F.date_trunc("hour", "answered_at") + F.expr("INTERVAL 1 HOUR")
@@ -109,52 +155,64 @@ def counted_for_hourly_window(df: DataFrame) -> DataFrame:
 
 def hourly_counts(df: DataFrame) -> DataFrame:
     """(form_id, window_start, window_end, answers, responses) over distinct rows."""
-    w = F.window("answered_at", "1 hour")
-    out = df.groupBy("form_id", w.alias("w")).agg(
-        F.count(F.lit(1)).alias("answers"), F.size(F.collect_set("response_id")).cast("bigint").alias("responses")
-    )
-    return out.select(
-        "form_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "answers", "responses"
+    start = F.date_trunc("hour", "answered_at").alias("window_start")
+    per_response = df.groupBy("form_id", start, "response_id").agg(F.count("*").alias("n"))
+    counts = per_response.groupBy("form_id", "window_start").agg(
+        F.sum("n").alias("answers"), F.count("*").alias("responses")
     )
+    end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+    return counts.select("form_id", "window_start", end.alias("window_end"), "answers", "responses")
 
 
-def start_hourly_counts(stream: DataFrame, target: str, checkpoint: str, delay: str = "48 hours",
-                        available_now: bool = True):
-    """Start the hourly window counts; a window is written once the watermark passes its end.
-
-    The watermark trails the latest answer time by ``delay``, longer than the
-    window plus the one-day arrival limit, so no row that counts is dropped as late.
-    """
-    counted = counted_for_hourly_window(stream.select("response_id", "question_id", "revision", "form_id",
-                                                      "answered_at", "received_at"))
-    distinct = counted.withWatermark("answered_at", delay).dropDuplicatesWithinWatermark(FEED_KEY)
-    counts = hourly_counts(distinct)
-    writer = counts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(target)
+COUNTED_COLUMNS = ("response_id", "question_id", "revision", "form_id", "answered_at")
+COUNTED_SCHEMA = (
+    "response_id bigint, question_id bigint, revision int, form_id bigint, answered_at timestamp, answered_day date"
+)
+WINDOW_SCHEMA = (
+    "form_id bigint, window_start timestamp, window_end timestamp, answers bigint, responses bigint, version int"
+)
 
 
-def answer_stream_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly answer counts per form from the streamed feed, final once the whole feed has arrived.
+def start_hourly_counts(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True):
+    """Start the hourly window counts.
 
-    Windows the stream has already closed come from its sink; windows still
-    open when the input ends (newer than the last watermark) are completed from
-    the same rows in one bounded batch pass.
+    Each batch stores its new counted rows by day and publishes the windows that they
+    change, counted over all stored rows; a later version of a window replaces earlier ones.
     """
-    folder = output_folder(spark, "answer_stream_hourly_counts")
-    query = start_hourly_counts(table_stream(spark, root, "answers"), f"{folder}/windows", f"{folder}/checkpoint")
-    query.awaitTermination()
-    progress = query.lastProgress or {}
-    watermark = (progress.get("eventTime") or {}).get("watermark", "1970-01-01T00:00:00.000Z")
-    closed = spark.read.schema(
-        "form_id bigint, window_start timestamp, window_end timestamp, answers bigint, responses bigint"
-    ).parquet(f"{folder}/windows")
-    open_rows = counted_for_hourly_window(table(spark, root, "answers")).where(
-        F.col("answered_at") >= F.to_timestamp(F.lit(watermark)) - F.expr("INTERVAL 1 HOUR")
-    )
-    opened = hourly_counts(open_rows.select(*FEED_KEY, "form_id", "answered_at").distinct())
-    opened = opened.where(F.col("window_end") > F.to_timestamp(F.lit(watermark)))
-    return closed.unionByName(opened)
+    counted = counted_for_hourly_window(stream).select(*COUNTED_COLUMNS)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        stored = read_batches(spark, f"{target}/rows", COUNTED_SCHEMA, before=batch_id)
+        batch = batch.withColumn("answered_day", F.to_date("answered_at"))
+        new = not_stored(batch, stored, "answered_day")
+        new.write.mode("overwrite").partitionBy("answered_day").parquet(batch_folder(f"{target}/rows", batch_id))
+        new = spark.read.schema(COUNTED_SCHEMA).parquet(batch_folder(f"{target}/rows", batch_id))
+        days = [r[0] for r in new.select("answered_day").distinct().collect()]
+        hour = F.date_trunc("hour", "answered_at").alias("_hour")
+        changed = new.select("form_id", hour).distinct()
+        rows = read_batches(spark, f"{target}/rows", COUNTED_SCHEMA, before=batch_id + 1)
+        rows = rows.where(F.col("answered_day").isin(days)).select("*", hour)
+        windows = hourly_counts(rows.join(changed, ["form_id", "_hour"], "left_semi"))
+        windows.withColumn("version", F.lit(batch_id)).write.mode("overwrite").parquet(
+            batch_folder(f"{target}/windows", batch_id)
+        )
+
+    return _start(counted, count, checkpoint, available_now)
+
+
+def published_windows(spark: SparkSession, target: str) -> DataFrame:
+    """The latest version of every hourly window."""
+    windows = read_batches(spark, f"{target}/windows", WINDOW_SCHEMA)
+    latest = F.max_by(F.struct("window_end", "answers", "responses"), "version").alias("w")
+    return windows.groupBy("form_id", "window_start").agg(latest).select("form_id", "window_start", "w.*")
+
+
+def answer_stream_hourly_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Hourly answer counts per form from the streamed feed, over all that has arrived."""
+    folder = folder or job_folder(spark, "answer_stream_hourly_counts", root)
+    start_hourly_counts(table_stream(spark, root, "answers"), folder, f"{folder}/checkpoint").awaitTermination()
+    return published_windows(spark, folder)
 
 
 def late_rows(df: DataFrame) -> DataFrame:
@@ -169,19 +227,24 @@ def on_time_rows(df: DataFrame) -> DataFrame:
 
 def start_late_quarantine(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True):
     """Start splitting the feed into a quarantine of late rows and the main table of the others."""
-    distinct = stream.withWatermark("received_at", "1 hour").dropDuplicatesWithinWatermark(FEED_KEY)
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        late_rows(batch).write.mode("overwrite").parquet(batch_folder(f"{target}/quarantine", batch_id))
-        on_time_rows(batch).write.mode("overwrite").parquet(batch_folder(f"{target}/main", batch_id))
-        batch.unpersist()
-
-    writer = distinct.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
+        spark = batch.sparkSession
+        stored = [
+            read_batches(spark, f"{target}/{part}", STORED_SCHEMA, before=batch_id).select(*FEED_KEY, "received_day")
+            for part in ("main", "quarantine")
+        ]
+        batch = batch.withColumn("received_day", F.to_date("received_at"))
+        new = not_stored(batch, stored[0].unionByName(stored[1]), "received_day").persist()
+        for part, rows in (("quarantine", late_rows(new)), ("main", on_time_rows(new))):
+            writer = rows.write.mode("overwrite").partitionBy("received_day")
+            writer.parquet(batch_folder(f"{target}/{part}", batch_id))
+        new.unpersist()
+
+    return _start(stream, split, checkpoint, available_now)
+
+
+STORED_SCHEMA = "response_id bigint, question_id bigint, revision int, received_day date"
 QUARANTINE_COLUMNS = ("response_id", "question_id", "revision", "form_id", "answered_at", "received_at", "delay_hours")
 QUARANTINE_SCHEMA = (
     "response_id bigint, question_id bigint, revision int, form_id bigint, answered_at timestamp, "
@@ -189,9 +252,9 @@ QUARANTINE_SCHEMA = (
 )
 
 
-def answer_stream_late_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def answer_stream_late_quarantine(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Stream the feed, divert rows received over a day after answering; return the quarantine."""
-    folder = output_folder(spark, "answer_stream_late_quarantine")
+    folder = folder or job_folder(spark, "answer_stream_late_quarantine", root)
     query = start_late_quarantine(table_stream(spark, root, "answers"), f"{folder}/table", f"{folder}/checkpoint")
     query.awaitTermination()
     return read_batches(spark, f"{folder}/table/quarantine", QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)

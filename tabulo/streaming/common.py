@@ -7,8 +7,6 @@ its own output instead of appending a second copy.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 BATCH_COLUMN = "batch_id"
@@ -64,7 +62,8 @@ def read_batches(spark: SparkSession, path: str, schema: str, before: int | None
     ids = [i for i in committed_batches(spark, path) if before is None or i < before]
     if not ids:
         return spark.createDataFrame([], schema)
-    return spark.read.option("basePath", path).parquet(*[batch_folder(path, i) for i in ids]).drop(BATCH_COLUMN)
+    folders = [batch_folder(path, i) for i in ids]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
 
 
 def read_latest(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
@@ -72,8 +71,5 @@ def read_latest(spark: SparkSession, path: str, schema: str, before: int | None
     ids = [i for i in committed_batches(spark, path) if before is None or i < before]
     if not ids:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(batch_folder(path, ids[-1]))
-
+    return spark.read.schema(schema).parquet(batch_folder(path, ids[-1]))
 
-def local_name(path: str) -> str:
-    return os.path.basename(path.rstrip("/"))

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from tabulo.plans.exports import load_cells
 from tabulo.plans.feed import feed_question_frequency
 from tabulo.sources.tables import table
+from tabulo.operators.current import current_answers
 from tabulo.streaming.answers import (
+    QUARANTINE_SCHEMA,
+    answers_current_upsert,
     counted_for_hourly_window,
     current_frequency,
     hourly_counts,
@@ -20,6 +23,7 @@ from tabulo.streaming.answers import (
     late_rows,
     start_current_frequency,
     start_hourly_counts,
+    published_windows,
     start_late_quarantine,
 )
 from tabulo.streaming.common import read_batches
@@ -40,8 +44,8 @@ def write_part(df, folder, name):
 
 
 def split_feed(spark, root, parts=3):
-    """The answer feed split into ``parts`` frames by arrival time."""
-    ordered = table(spark, root, "answers").withColumn("_t", F.unix_micros("received_at"))
+    """The answer feed cut into ``parts`` frames in its stored order, which is not that of its times."""
+    ordered = table(spark, root, "answers").withColumn("_t", F.monotonically_increasing_id())
     bounds = ordered.approxQuantile("_t", [i / parts for i in range(1, parts)], 0.0)
     edges = [float("-inf"), *bounds, float("inf")]
     return [
@@ -97,15 +101,15 @@ def test_late_quarantine_stream_equals_batch(spark, data_dir):
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
         start_late_quarantine(stream, f"{work}/t", f"{work}/ck").awaitTermination()
     cols = ["response_id", "question_id", "revision", "form_id", "answered_at", "received_at", "delay_hours"]
-    got = read_batches(spark, f"{work}/t/quarantine", "response_id long").select(*cols)
+    got = read_batches(spark, f"{work}/t/quarantine", QUARANTINE_SCHEMA).select(*cols)
     expected = late_rows(table(spark, root, "answers").distinct()).select(*cols)
     assert as_set(got) == as_set(expected)
     main = read_batches(spark, f"{work}/t/main", "response_id long")
     assert main.count() + got.count() == table(spark, root, "answers").distinct().count()
 
 
-def test_hourly_windows_closed_by_the_stream_are_final(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.01")
+def test_hourly_windows_follow_rows_in_any_order_across_restarts(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
     parts, _ = split_feed(spark, root)
     source, work = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
     schema = table(spark, root, "answers").schema
@@ -113,21 +117,16 @@ def test_hourly_windows_closed_by_the_stream_are_final(spark, data_dir):
         write_part(p, source, f"part-{i}.parquet")
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
         start_hourly_counts(stream, f"{work}/w", f"{work}/ck").awaitTermination()
-    closed = spark.read.parquet(f"{work}/w")
-    answers = table(spark, root, "answers").select(
-        "response_id", "question_id", "revision", "form_id", "answered_at", "received_at"
-    )
-    batch = hourly_counts(counted_for_hourly_window(answers).distinct())
-    assert closed.count() > 0
-    assert as_set(closed) == as_set(batch.join(closed.select("form_id", "window_start"), ["form_id", "window_start"]))
-
-
-def test_hourly_job_result_is_the_whole_batch_result(spark, data_dir):
-    from tabulo.streaming.answers import answer_stream_hourly_counts
-
-    root = os.path.join(data_dir, "sf0.01")
-    answers = table(spark, root, "answers").select(
-        "response_id", "question_id", "revision", "form_id", "answered_at", "received_at"
-    )
-    batch = hourly_counts(counted_for_hourly_window(answers).distinct())
-    assert as_set(answer_stream_hourly_counts(spark, root)) == as_set(batch)
+    answers = table(spark, root, "answers").dropDuplicates(["response_id", "question_id", "revision"])
+    assert as_set(published_windows(spark, f"{work}/w")) == as_set(hourly_counts(counted_for_hourly_window(answers)))
+
+
+def test_jobs_go_on_where_they_stopped(spark, data_dir):
+    root = tempfile.mkdtemp(prefix="tables-")
+    os.mkdir(os.path.join(root, "answers.parquet"))
+    parts, _ = split_feed(spark, os.path.join(data_dir, "sf0.001"), parts=2)
+    for i, p in enumerate(parts):
+        write_part(p, os.path.join(root, "answers.parquet"), f"part-{i}.parquet")
+        merged = answers_current_upsert(spark, root)
+    assert as_set(merged) == as_set(current_answers(table(spark, root, "answers")))
+    assert as_set(answers_current_upsert(spark, root)) == as_set(merged)
