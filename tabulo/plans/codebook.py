@@ -81,17 +81,24 @@ def derived_name(cohort: str, question: str) -> str:
 
 
 def encode_cohort(df: DataFrame, scale_labels: DataFrame, cohort: str) -> DataFrame:
-    """Apply a cohort's whole encoding plan to its (deduplicated) wide table."""
-    df = encode_columns(df, scale_labels, ENCODING_PLANS[cohort])
+    """Apply a cohort's encoding plan to the answers that its (deduplicated) wide table ``df`` has."""
+    plan = {out: entry for out, entry in ENCODING_PLANS[cohort].items() if entry[0] in df.columns}
+    df = encode_columns(df, scale_labels, plan)
     for out, source in NOMINAL[cohort].items():
-        df = df.withColumn(out, clean(source))
+        if source in df.columns:
+            df = df.withColumn(out, clean(source))
     return df
 
 
-def encoded_responses(spark: SparkSession, root: str, cohort: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One row per distinct response of a cohort, with its raw encoded answers, codes and ``extra``."""
-    plan = ENCODING_PLANS[cohort]
-    sources = [src for src, _ in plan.values()] + list(NOMINAL[cohort].values())
-    cols = ["form_id", *dict.fromkeys([*sources, *extra])]
-    df = responses(spark, root, cohort, cols)
+def encoded_responses(
+    spark: SparkSession, root: str, cohort: str, questions: tuple[str, ...] | None = None, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per distinct response of a cohort, with its raw encoded answers, codes and ``extra``.
+
+    With ``questions`` only these answers are read and encoded, and the form id is left out.
+    """
+    if questions is None:
+        sources = [src for src, _ in ENCODING_PLANS[cohort].values()] + list(NOMINAL[cohort].values())
+        questions = ("form_id", *sources)
+    df = responses(spark, root, cohort, list(dict.fromkeys([*questions, *extra])))
     return encode_cohort(df, table(spark, root, "scale_labels"), cohort)

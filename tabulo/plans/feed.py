@@ -9,7 +9,7 @@ feed's own columns cross the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulo.functions.text import clean
@@ -32,11 +32,23 @@ def feed(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "answers").select(*FEED_COLUMNS)
 
 
-def known_current_answers(spark: SparkSession, root: str) -> DataFrame:
-    """Current answers of known forms and questions, with form and question attributes."""
-    forms = table(spark, root, "forms")
-    questions = table(spark, root, "questions")
-    answers = feed(spark, root)
+def known_current_answers(
+    spark: SparkSession,
+    root: str,
+    question: Column | str = "true",
+    form: Column | str = "true",
+    columns: tuple[str, ...] = ("answer",),
+) -> DataFrame:
+    """Current answers of known forms and questions, with form and question attributes.
+
+    ``question`` and ``form`` pick rows of the codebook and of the form catalogue before
+    the feed is aggregated, so only the answers in question are shuffled, with only the
+    feed ``columns`` asked for. Both are safe: a question is part of an answer's key, and
+    a response stays with one form.
+    """
+    forms = table(spark, root, "forms").where(form)
+    questions = table(spark, root, "questions").where(question)
+    answers = table(spark, root, "answers").select("response_id", "form_id", "question_id", "revision", *columns)
     answers = answers.join(forms.select("form_id"), "form_id", "left_semi")
     answers = answers.join(questions.select("question_id"), "question_id", "left_semi")
     current = current_answers(answers)
@@ -45,6 +57,16 @@ def known_current_answers(spark: SparkSession, root: str) -> DataFrame:
     return current.join(f, "form_id", "inner").join(q, "question_id", "inner")
 
 
+def _of_kind(kind: str, *aliases: str) -> dict[str, Column]:
+    """Filters for one kind of form and its own questions, all or those named."""
+    of_kind = F.col("form_kind") == kind
+    return {"form": of_kind, "question": of_kind & F.col("alias").isin(*aliases) if aliases else of_kind}
+
+
+# Questions with a scale of codes.
+CODED = f"scale in ('{LIKERT}', '{YES_NO}')"
+
+
 def _encoded(current: DataFrame, spark: SparkSession, root: str, coded_only: bool = True) -> DataFrame:
     """Current answers with their ``code`` (null for answers of unencoded questions).
 
@@ -74,7 +96,7 @@ def answer_text_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _encode_feed(spark: SparkSession, root: str, scale: str) -> DataFrame:
-    current = known_current_answers(spark, root).where(F.col("scale") == scale)
+    current = known_current_answers(spark, root, F.col("scale") == scale)
     coded = encode_value(current, table(spark, root, "scale_labels"), F.col("answer"), "scale", out="code")
     return coded.select("response_id", "form_id", "question_id", "alias", "code")
 
@@ -107,22 +129,14 @@ def _code_of(alias: str) -> F.Column:
 
 def feed_lab_benefit_by_participation(spark: SparkSession, root: str) -> DataFrame:
     """Lab membership by whether labs help, over general-form responses of the feed."""
-    current = known_current_answers(spark, root)
-    current = current.where(
-        (F.col("form_kind") == GENERAL) & (F.col("question_kind") == GENERAL) & F.col("alias").isin("in_lab", "lab_helps")
-    )
+    current = known_current_answers(spark, root, **_of_kind(GENERAL, "in_lab", "lab_helps"))
     per = _per_response(_encoded(current, spark, root), {"row": _code_of("in_lab"), "col": _code_of("lab_helps")})
     return two_way(per, "row", "col")
 
 
 def feed_quit_intent_by_role(spark: SparkSession, root: str) -> DataFrame:
     """Thinking of quitting by role, over research-form responses of the feed."""
-    current = known_current_answers(spark, root)
-    current = current.where(
-        (F.col("form_kind") == RESEARCH)
-        & (F.col("question_kind") == RESEARCH)
-        & F.col("alias").isin("role", "thought_quitting")
-    )
+    current = known_current_answers(spark, root, **_of_kind(RESEARCH, "role", "thought_quitting"))
     coded = _encoded(current, spark, root, coded_only=False)
     per = _per_response(
         coded,
@@ -136,7 +150,7 @@ def feed_quit_intent_by_role(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_cohort_compare_lab_helps(spark: SparkSession, root: str) -> DataFrame:
     """The lab_helps answer of general versus research forms of the feed, side by side per level."""
-    current = known_current_answers(spark, root).where(F.col("alias") == "lab_helps")
+    current = known_current_answers(spark, root, F.col("alias") == "lab_helps")
     coded = _encoded(current, spark, root).select(F.col("form_kind").alias("cohort"), F.col("code"))
     shares = level_shares(coded, "code", ["cohort"])
     return compare_cohorts(shares, [GENERAL, RESEARCH], ["level"])
@@ -147,9 +161,7 @@ def feed_responses_wide_general(spark: SparkSession, root: str) -> DataFrame:
 
     A pivot over the known alias list is a single aggregation on response_id.
     """
-    current = known_current_answers(spark, root).where(
-        (F.col("form_kind") == GENERAL) & (F.col("question_kind") == GENERAL)
-    )
+    current = known_current_answers(spark, root, **_of_kind(GENERAL))
     aliases = list(GENERAL_ANSWER_COLUMNS)
     wide = (
         current.groupBy("response_id")
@@ -163,7 +175,7 @@ def feed_responses_wide_general(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_unmapped_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per form and encoded question: current answers, and those that do not encode."""
-    coded = _encoded(known_current_answers(spark, root), spark, root)
+    coded = _encoded(known_current_answers(spark, root, CODED), spark, root)
     return coded.groupBy("form_id", "question_id").agg(
         F.count(F.lit(1)).alias("answers"), F.count_if(F.col("code").isNull()).alias("unmapped")
     )
@@ -171,14 +183,14 @@ def feed_unmapped_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def wave_trend_likert(spark: SparkSession, root: str) -> DataFrame:
     """Share of each agreement level per form kind, wave and Likert question."""
-    current = known_current_answers(spark, root).where(F.col("scale") == LIKERT)
+    current = known_current_answers(spark, root, F.col("scale") == LIKERT)
     coded = _encoded(current, spark, root)
     return level_shares(coded, "code", ["form_kind", "wave", "alias"])
 
 
 def unrecognised_labels_by_question(spark: SparkSession, root: str) -> DataFrame:
     """Per encoded question, the cleaned answers that match no label of its scale, with counts."""
-    coded = _encoded(known_current_answers(spark, root), spark, root)
+    coded = _encoded(known_current_answers(spark, root, CODED), spark, root)
     unknown = coded.where(clean("answer").isNotNull() & F.col("code").isNull())
     return unknown.groupBy("question_id", "alias", clean("answer").alias("value")).agg(
         F.count(F.lit(1)).alias("count")
@@ -207,7 +219,7 @@ def response_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 def responses_per_form_and_day(spark: SparkSession, root: str) -> DataFrame:
     """Responses per form and UTC day, a response dated by its last current answer."""
-    current = known_current_answers(spark, root)
+    current = known_current_answers(spark, root, columns=("answered_at",))
     per = current.groupBy("response_id").agg(F.max("form_id").alias("form_id"), F.max("answered_at").alias("_last"))
     return per.groupBy("form_id", utc_date("_last").alias("day")).agg(F.count(F.lit(1)).alias("responses"))
 
@@ -218,7 +230,7 @@ def approx_completion_time_quantiles(spark: SparkSession, root: str) -> DataFram
     The percentiles come from a mergeable quantile sketch, so a hot form never
     gathers its durations into one task; rank error is 1/10000 of the responses.
     """
-    current = known_current_answers(spark, root)
+    current = known_current_answers(spark, root, columns=("answered_at",))
     per = current.groupBy("response_id").agg(
         F.max("form_id").alias("form_id"),
         ((F.unix_micros(F.max("answered_at")) - F.unix_micros(F.min("answered_at"))) / 1e6).alias("duration"),
@@ -260,10 +272,9 @@ def feed_survey_report(spark: SparkSession, root: str) -> DataFrame:
             for a in aliases
         ]
     )
-    pairs = [
-        per.where(F.col("form_kind") == k).select(
-            "form_id",
-            F.col("form_kind").alias("cohort"),
+    paired = [
+        F.struct(
+            F.lit(k).alias("cohort"),
             F.lit(CROSSTAB).alias("kind"),
             F.lit(r).alias("row_question"),
             F.lit(c).alias("col_question"),
@@ -272,5 +283,6 @@ def feed_survey_report(spark: SparkSession, root: str) -> DataFrame:
         )
         for k, r, c in REPORT_PAIRS
     ]
-    report = survey_report([freq, *pairs], by=["form_id"]).select("form_id", *REPORT_COLUMNS)
+    pairs = per.select("form_id", "form_kind", F.inline(F.array(*paired))).where("form_kind = cohort").drop("form_kind")
+    report = survey_report([freq, pairs], by=["form_id"]).select("form_id", *REPORT_COLUMNS)
     return write_and_read(report, output_folder(spark, "feed_survey_report"))

@@ -70,7 +70,7 @@ def encoding_unmapped_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _analysis(spark: SparkSession, root: str, cohort: str, row: str, col: str) -> DataFrame:
-    df = encoded_responses(spark, root, cohort)
+    df = encoded_responses(spark, root, cohort, (row, col))
     return two_way(df, derived_name(cohort, row), derived_name(cohort, col))
 
 
@@ -111,13 +111,13 @@ def quit_intent_by_role(spark: SparkSession, root: str) -> DataFrame:
 
 def crosstab_counts_wide(spark: SparkSession, root: str) -> DataFrame:
     """Lab membership by whether labs help: one row per membership code, one count column per level."""
-    df = encoded_responses(spark, root, GENERAL)
+    df = encoded_responses(spark, root, GENERAL, ("in_lab", "lab_helps"))
     return wide_counts(df, "in_lab_code", "lab_helps_code", LIKERT_LEVELS)
 
 
 def crosstab_row_percent_wide(spark: SparkSession, root: str) -> DataFrame:
     """Recommending the lab by advising quality: row percentages, one column per level."""
-    df = encoded_responses(spark, root, RESEARCH)
+    df = encoded_responses(spark, root, RESEARCH, ("recommended", "well_advised"))
     return wide_row_percent(df, "recommended_code", "well_advised_code", LIKERT_LEVELS)
 
 

@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from tabulo.functions.text import clean, null_if_missing_token, strip_bom
 
-# A record: quoted cells (anything up to the closing quote) or unquoted text, up to a line end.
-RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++)*+)(?:\r?\n|$)'
-# A cell: a comma, then a quoted cell or text without comma or quote. Records get a
-# leading comma, so every match is non-empty and an empty first cell is kept.
-CELL_PATTERN = r',("(?:[^"]++|"")*+"|[^",]*+)'
+# A cell is quoted only if it starts with a quote; a quote further inside is plain text.
+QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
+# A record: cells and commas up to a line end outside of quotes.
+RECORD_PATTERN = rf"({QUOTED}[^,\r\n]*+(?:,{QUOTED}[^,\r\n]*+)*+)(?:\r?\n|$)"
+# A cell: a comma, then a quoted cell or text without comma. Records get a leading
+# comma, so every match is non-empty and an empty first cell is kept.
+CELL_PATTERN = rf",({QUOTED}[^,]*+)"
 
 
 def records(content: Column) -> Column:
@@ -74,17 +76,19 @@ def header_table(parsed: DataFrame, keep: list[str] = ("file_id",)) -> DataFrame
 def cell_table(parsed: DataFrame, alias_map: str | None = None, keep: list[str] = ("file_id",)) -> DataFrame:
     """One row per file, data record and column: record_no, position, header, alias and value.
 
+    A record that is shorter than the header has null for the columns it lacks.
     ``value`` is null when the raw cell is empty or a missing-value token.
     ``alias_map`` names a column mapping a trimmed header to its codebook alias.
     """
     carried = [alias_map] if alias_map else []
     per_record = parsed.select(*keep, "headers", *carried, F.posexplode("rows").alias("_r", "_cells"))
+    width = F.greatest(F.size("headers"), F.size("_cells"))
     entries = F.transform(
-        "_cells",
-        lambda v, i: F.struct(
-            (i + 1).cast("int").alias("position"),
-            F.try_element_at(F.col("headers"), (i + 1).cast("int")).alias("header"),
-            null_if_missing_token(v).alias("value"),
+        F.sequence(F.lit(1), width),
+        lambda i: F.struct(
+            i.alias("position"),
+            F.try_element_at(F.col("headers"), i).alias("header"),
+            null_if_missing_token(F.try_element_at(F.col("_cells"), i)).alias("value"),
         ),
     )
     out = per_record.select(*keep, *carried, (F.col("_r") + 1).cast("int").alias("record_no"), F.inline(entries))

@@ -80,3 +80,12 @@ def test_general_wide_places_cells_by_header_not_position(spark):
 def test_clean_header_values(spark, text):
     df = spark.createDataFrame([(text,)], "h string")
     assert df.select(clean("h").alias("h")).first().h == (text.strip() if text is not None else None)
+
+
+def test_inner_quotes_and_short_records_keep_every_cell(spark):
+    text = 'a,b,c\n5" pipe,"x, ""y""",z\nonly\n'
+    files = spark.createDataFrame([(1, text)], "file_id long, content string")
+    rows = cell_table(parse_files(files)).select("record_no", "header", "value").collect()
+    assert sorted(tuple(r) for r in rows) == [
+        (1, "a", '5" pipe'), (1, "b", 'x, "y"'), (1, "c", "z"), (2, "a", "only"), (2, "b", None), (2, "c", None)
+    ]

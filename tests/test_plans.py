@@ -69,3 +69,10 @@ def test_report_scans_each_cohort_once(spark, data_dir):
     for cohort_table in ("general_responses", "research_responses"):
         scans = re.findall(rf"/{cohort_table}\.parquet\]", final)
         assert len(scans) == 1, f"{cohort_table} is scanned {len(scans)} times"
+
+
+def test_two_way_table_reads_only_its_answers(spark, data_dir):
+    from tabulo.plans.motivation import lab_benefit_by_participation
+
+    plan = plan_text(lab_benefit_by_participation(spark, os.path.join(data_dir, "sf0.001")))
+    assert "ReadSchema: struct<response_id:bigint,in_lab:string,lab_helps:string>" in plan
