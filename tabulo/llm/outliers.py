@@ -177,7 +177,7 @@ def core_estimates(rows: DataFrame, floors: tuple[float, ...], steps: int) -> Da
         "group", F.lit(0).alias("start"), *[F.col(f"median{i}").alias(f"m{i}") for i in range(size)], *unit
     )
     whole = estimate(first.withColumn("start", F.lit(1)), floors, 1.0).drop("log_det")
-    estimates = central.unionByName(whole)
+    estimates = saved(central.unionByName(whole), "core_estimates")
     for _ in range(steps):
         estimates = saved(estimate(closest_half(rows, estimates, size), floors, HALF_SCALE), "core_estimates")
     best = F.min_by(F.struct(*_parameters(size)), F.struct("log_det", "start"))
@@ -200,6 +200,7 @@ def judge(
     Repeated rows are judged alike; an empty table gives no rows.
     """
     xs = {f"x{i}": x for i, x in enumerate(features())}
+    stats = saved(stats, "text_statistics")
     rows = stats.withColumn("base_failed", base_failed()).withColumn("fits", ~F.col("base_failed")).withColumns(xs)
     found = saved(groups(rows, least), "outlier_groups")
     same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
@@ -213,7 +214,6 @@ def judge(
 def judged_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Statistics and verdict for every document."""
     docs = table(spark, tables, "documents").select("doc_id", "lang", "source", "text")
-    stats = saved(text_statistics(docs), "text_statistics")
-    return judge(stats).select(
+    return judge(text_statistics(docs)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
     )
