@@ -36,8 +36,8 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def train(x: np.ndarray, labels: list[str], size: int = 16, epochs: int = 40, seed: int = 5) -> LanguageModel:
-    """Fit embeddings of ``size`` numbers and the softmax on n-gram shares ``x``.
+def train(x: np.ndarray, labels: list[str], size: int = 16, steps: int = 2_000, seed: int = 5) -> LanguageModel:
+    """Fit embeddings of ``size`` numbers and the softmax on n-gram shares ``x``, in about ``steps`` batches.
 
     Every fifth row is left out to fit the temperature and the threshold, above which
     at least 99 of 100 of those rows are right.
@@ -53,6 +53,7 @@ def train(x: np.ndarray, labels: list[str], size: int = 16, epochs: int = 40, se
     top = np.zeros((size, len(languages)), dtype=np.float32)
     bias = np.zeros(len(languages), dtype=np.float32)
     z = (x * scale / np.sqrt(x.shape[1])).astype(np.float32)
+    epochs = max(1, round(steps * 32 / max(32, len(rows))))
     for epoch in range(epochs):
         rate = 0.5 * (1 - epoch / epochs)
         for batch in np.array_split(rng.permutation(rows), max(1, len(rows) // 32)):
