@@ -62,7 +62,7 @@ def fit_logistic(
     Accelerated gradient descent on the mean loss plus ``ridge`` / 2 times the squared
     weights, from ``start`` if given. Without rows the weights are zero.
     """
-    x = np.hstack([x, np.ones((len(x), 1))]).astype(np.float32)
+    x = np.hstack([x.astype(np.float32, copy=False), np.ones((len(x), 1), dtype=np.float32)])
     w = np.zeros(x.shape[1], dtype=np.float32) if start is None else start.astype(np.float32)
     if not len(x):
         return w.astype(np.float64)

@@ -132,13 +132,17 @@ def posterior_labels(votes: np.ndarray, known: np.ndarray, rounds: int = 25) ->
     """
     labelled = ~np.isnan(known)
     chance = np.where(labelled, known, np.nanmean(known) if labelled.any() else 0.1)
-    votes = votes.astype(np.float64)
+    votes = votes.astype(np.float32)
     for _ in range(rounds):
         share = np.clip(chance.mean(), 1e-3, 1 - 1e-3)
         on = (chance @ votes + 0.1) / (chance.sum() + 1)
         off = ((1 - chance) @ votes + 0.01) / ((1 - chance).sum() + 1)
-        rest = votes - np.outer(chance, on) - np.outer(1 - chance, off)
-        together = np.abs(np.corrcoef(rest.T + 1e-9 * np.arange(len(rest)))) if votes.shape[1] > 1 else np.ones((1, 1))
+        # What the label does not explain, in place: the sample is the largest thing in memory.
+        rest = np.outer(chance.astype(np.float32), (off - on).astype(np.float32))
+        rest += votes
+        rest -= rest.mean(axis=0)
+        spread = np.sqrt((rest**2).sum(axis=0)) + 1e-6
+        together = np.abs(rest.T @ rest / np.outer(spread, spread))
         alone = 1 / np.maximum(1, np.nansum(np.where(together > 0.1, together, 0), axis=0))
         odds = np.log(share / (1 - share))
         odds += votes @ (alone * np.log(on / off)) + (1 - votes) @ (alone * np.log((1 - on) / (1 - off)))
@@ -169,7 +173,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     rows = labelled.unionByName(others.select("text", F.lit(None).cast("int").alias("toxic")))
     rows = rows.select(F.col("toxic").cast("double"), rates("text").alias("x")).toPandas()
-    x = np.stack(list(rows.x)).astype(np.float64)
+    x = np.stack(list(rows.pop("x"))).astype(np.float32, copy=False)
     order = np.lexsort([*x.T[:4], x.sum(axis=1), rows.toxic])  # tasks return in any order
     x, known_labels = x[order], rows.toxic.to_numpy()[order]
     chance = posterior_labels(x > 0, known_labels)
