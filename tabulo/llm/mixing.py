@@ -3,7 +3,8 @@
 Every document gets an exponential key, drawn from a hash of its content and divided by
 its quality weight (Efraimidis and Spirakis), so better documents tend to come first.
 Each source is first taken whole as often as its target allows; the rest of its target
-is filled with documents in key order until their running size reaches it.
+is filled with documents in key order until their running size reaches it. What a source
+takes is thus known from two numbers: its whole epochs and the key at which it is cut.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabulo.llm.common import running_total, saved, table, word_count
+from tabulo.llm.common import saved, small_side, table, word_count
 
 # Documents that one task sorts within a source, on average.
 SLICE_ROWS = 5_000
@@ -66,40 +67,73 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most:
     return filled.select("source", "source_size", "source_no", target.alias("target"))
 
 
-def mix(docs: DataFrame, key: list[str], seed: int = 11, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
-    """How often the mix takes each document.
+def drawn_key(key: list[str], quality: Column, seed: int) -> Column:
+    """The exponential key of a document: its own values hashed to (0, 1), divided by its weight."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) + F.lit(0.5)) / 2.0**53
+    return -F.log(uniform) / F.greatest(quality, F.lit(1e-6))
 
-    ``docs`` has ``source``, ``size`` (a whole number), ``quality`` (a positive weight)
-    and the columns of ``key``, which tell documents apart; equal rows are taken in any
-    order. Adds ``source_size``, ``target`` and ``copies``, 0 to 3. A source's taken
-    size misses its target by at most half a document, the one at the boundary. The same
-    rows give the same mix, whatever their order and partitions.
+
+def source_plan(rows: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+    """How each source of ``rows`` (``source``, ``size``, ``drawn``) meets its target.
+
+    One row per source with ``source_size``, ``target``, ``epochs`` (how often it is taken
+    whole) and ``cut``: documents with a key up to it are taken once more. Sizes are
+    summed over slices of the key range first, and only the slice that holds the cut is
+    sorted, so no task sees a whole source.
     """
-    docs = saved(docs, "mixing")
-    sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_rows"))
-    targets = source_targets(sizes.select("source", "source_size"), weights)
-    sources = saved(
-        targets.join(sizes.select(F.col("source").alias("_s"), "_rows"), F.col("source").eqNullSafe(F.col("_s"))).drop("_s"),
-        "mixing_targets",
-    )
-    known = sources.withColumnRenamed("source", "_s")
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_rows"))
+    sizes = saved(sizes, "mixing_sources")
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    # A uniform number in (0, 1) from the document's own values.
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) + F.lit(0.5)) / 2.0**53
-    rows = (
-        docs.join(known, F.col("source").eqNullSafe(F.col("_s")))
-        .drop("_s")
-        .withColumn("_epochs", epochs)
-        .withColumn("_rest", F.col("target") - F.col("_epochs") * F.col("source_size"))
-        .withColumn("_key", -F.log(uniform) / F.greatest(F.col("quality"), F.lit(1e-6)))
-        # Keys have density near exp(-key), so this splits a source into even slices.
-        .withColumn("_slice", F.floor((1 - F.exp(-F.col("_key"))) * F.ceil(F.col("_rows") / SLICE_ROWS)).cast("long"))
+    targets = source_targets(sizes.select("source", "source_size"), weights).withColumn("epochs", epochs.cast("int"))
+    counts = sizes.select(F.col("source").alias("_s"), "_rows")
+    targets = saved(targets.join(counts, F.col("source").eqNullSafe(F.col("_s"))).drop("_s"), "mixing_targets")
+
+    rest = F.col("target") - F.col("epochs") * F.col("source_size")
+    wanted = targets.select(F.col("source").alias("_s"), "source_no", "_rows", rest.alias("_rest")).where("_rest > 0")
+    # Keys have density near exp(-key), so this splits a source into even slices.
+    slice_no = F.floor((1 - F.exp(-F.col("drawn"))) * F.ceil(F.col("_rows") / SLICE_ROWS)).cast("long")
+    placed = rows.join(small_side(wanted), F.col("source").eqNullSafe(F.col("_s"))).withColumn("_slice", slice_no)
+    slices = placed.groupBy("source_no", "_slice", "_rest").agg(F.sum("size").alias("_sum"), F.max("drawn").alias("_last"))
+    lower = Window.partitionBy("source_no").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.select(
+        "source_no",
+        "_slice",
+        F.coalesce(F.sum("_sum").over(lower), F.lit(0)).alias("_before"),
+        F.max("_last").over(lower).alias("_lower_cut"),
+        "_rest",
     )
-    summed = running_total(rows, "size", ["source_no"], "_slice", ["_key", *key, "size"], "_sum")
-    taken = (F.col("_sum") - F.col("size") / 2 <= F.col("_rest")) & (F.col("_rest") > 0)
-    return summed.withColumn("copies", (F.col("_epochs") + taken.cast("int")).cast("int")).drop(
-        "_epochs", "_rest", "_key", "_slice", "_sum", "_rows", "source_no"
+    last = F.max(F.struct("_slice", "_before", "_lower_cut")).alias("at")
+    at_cut = saved(slices.where("_before < _rest").groupBy("source_no").agg(last).select("source_no", "at.*"), "mixing_cuts")
+
+    keys = placed.join(small_side(at_cut), ["source_no", "_slice"])
+    keys = keys.groupBy("source_no", "_before", "_rest", "_lower_cut", "drawn").agg(F.sum("size").alias("size"))
+    so_far = F.sum("size").over(Window.partitionBy("source_no").orderBy("drawn")) + F.col("_before")
+    taken = F.when(so_far - F.col("size") / 2 <= F.col("_rest"), F.col("drawn"))
+    cuts = keys.withColumn("_taken", taken).groupBy("source_no").agg(
+        F.greatest(F.max("_taken"), F.max("_lower_cut")).alias("cut")
     )
+    plan = targets.join(cuts, "source_no", "left").select("source", "source_size", "target", "epochs", "cut")
+    return saved(plan, "mixing_plan")
+
+
+def _copies(drawn: str) -> Column:
+    return F.col("epochs") + F.coalesce(F.col(drawn) <= F.col("cut"), F.lit(False)).cast("int")
+
+
+def mix(docs: DataFrame, key: list[str], seed: int = 11, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+    """How often the mix takes each document.
+
+    ``docs`` has ``source``, ``size`` (a whole number), ``quality`` (a positive weight)
+    and the columns of ``key``, which tell documents apart; rows that are equal in them
+    and in quality are taken alike. Adds ``source_size``, ``target`` and ``copies``, 0 to
+    3. A source's taken size misses its target by at most half of what lies at the
+    boundary, one document or its repeated rows. The same rows give the same mix,
+    whatever their order and partitions.
+    """
+    docs = saved(docs.withColumn("drawn", drawn_key(key, F.col("quality"), seed)), "mixing")
+    plan = source_plan(docs.select("source", "size", "drawn"), weights).withColumnRenamed("source", "_s")
+    rows = docs.join(small_side(plan), F.col("source").eqNullSafe(F.col("_s")))
+    return rows.withColumn("copies", _copies("drawn")).drop("_s", "drawn", "epochs", "cut")
 
 
 def measures() -> dict[str, Column]:
@@ -107,13 +141,18 @@ def measures() -> dict[str, Column]:
     return {"size": word_count(F.col("text")), "quality": text_quality(F.col("text"))}
 
 
-def mixed_corpus(docs: DataFrame) -> DataFrame:
-    """The mix itself: every document as often as it is taken, with its columns unchanged."""
-    tagged = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "mixing_documents")
-    rows = tagged.select("_row", "doc_id", "source", *[c.alias(name) for name, c in measures().items()])
-    copies = mix(rows, ["doc_id"]).where("copies > 0").select("_row", F.col("copies").alias("_copies"))
-    repeated = tagged.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    return repeated.select(docs.columns)
+def mixed_corpus(docs: DataFrame, seed: int = 11) -> DataFrame:
+    """The mix itself: every document as often as it is taken, with its columns unchanged.
+
+    A document's key comes from its own values, so it is worked out again when the texts
+    are read for the result, and no text is shuffled.
+    """
+    drawn = drawn_key(["doc_id"], text_quality(F.col("text")), seed).alias("drawn")
+    rows = saved(docs.select("source", word_count(F.col("text")).alias("size"), drawn), "mixing")
+    plan = small_side(source_plan(rows).withColumnRenamed("source", "_s"))
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), F.col("source").alias("_source"), drawn)
+    taken = whole.join(plan, F.col("_source").eqNullSafe(F.col("_s")))
+    return taken.select("doc", F.explode(F.array_repeat(F.lit(1), _copies("drawn")))).select("doc.*")
 
 
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:

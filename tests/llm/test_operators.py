@@ -73,6 +73,19 @@ def test_mix_meets_its_targets(spark, docs):
     assert sorted(map(str, mixed)) == sorted(map(str, again))
 
 
+def test_mixed_corpus_repeats_whole_documents(spark, docs):
+    rows = docs.withColumns({"copies": F.lit(9), "drawn": F.lit("x"), "_s": F.lit(None).cast("int")})
+    sizes = rows.select("doc_id", "source", *[c.alias(n) for n, c in mixing.measures().items()])
+    copies = {}
+    for r in mixing.mix(sizes, ["doc_id"]).collect():
+        copies[r.doc_id] = copies.get(r.doc_id, 0) + r.copies
+    corpus = mixing.mixed_corpus(rows)
+    assert corpus.columns == rows.columns
+    assert Counter(r.doc_id for r in corpus.collect()) == Counter(copies)
+    assert set(corpus.select("doc_id", "text").collect()) <= set(rows.select("doc_id", "text").collect())
+    assert mixing.mixed_corpus(rows.limit(0)).count() == 0
+
+
 def test_archive_gives_back_every_record(spark):
     pages = [(1, "http://a/\r\nX: y", "same"), (5, "http://b/", "same"), (3, None, None), (4, "u", "ü\r\n\r\n"), (None, "n", "same")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
