@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulo.llm.common import saved, table
+from tabulo.llm.common import saved, small_side, table
 
 SHINGLE_WORDS = 4
 MOST_BITS = 4
@@ -150,8 +150,10 @@ def one_per_group(docs: DataFrame, most: int = MOST_BITS) -> DataFrame:
     rows = tagged.select(F.col("fingerprint_").alias("fingerprint"), "_row", "doc_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row"))
     winners = rows.join(fingerprint_groups(rows, most), "fingerprint").groupBy("root").agg(first.alias("first"))
-    winners = saved(winners.select(F.col("first._row").alias("_row")), "simhash_kept")
-    return tagged.join(winners, "_row", "left_semi").select(docs.columns)
+    winners = winners.select(F.col("first._row").alias("_row"))
+    # The dropped rows are the fewer ones, so the texts often need no shuffle.
+    dropped = saved(rows.select("_row").join(winners, "_row", "left_anti"), "simhash_dropped")
+    return tagged.join(small_side(dropped), "_row", "left_anti").select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
