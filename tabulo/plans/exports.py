@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulo.functions.text import clean
+from tabulo.operators.report import survey_report
+from tabulo.plans.codebook import encode_cohort
+from tabulo.plans.motivation import cohort_entries
 from tabulo.session import output_folder, write_and_read
 from tabulo.sources.csv_text import cell_table, header_table, parse_files
-from tabulo.sources.tables import GENERAL, GENERAL_ANSWER_COLUMNS, table
+from tabulo.sources.tables import ANSWER_COLUMNS, GENERAL, GENERAL_ANSWER_COLUMNS, RESEARCH, table
 
 CELL_COLUMNS = ("file_id", "form_id", "record_no", "position", "header", "alias", "value")
 TIMESTAMP_HEADER = "Timestamp"
@@ -105,6 +108,37 @@ def _tokens():
     return MISSING_TOKENS
 
 
+def export_rejected_files(spark: SparkSession, root: str) -> DataFrame:
+    """The edited exports that cannot be loaded: one row per colliding header, with its columns' positions.
+
+    The cells of all other files are loaded and written, as ``export_files_load`` does.
+    """
+    files = table(spark, root, "edited_exports")
+    cells, _ = load_cells(files, table(spark, root, "forms"), table(spark, root, "questions"))
+    cells.write.parquet(output_folder(spark, "edited_export_cells"))
+    keys = ["file_id", "form_id", "file_name"]
+    headers = header_table(parse_files(files.select(*keys, "content")), keys).where("collides")
+    positions = F.array_sort(F.collect_list("position")).alias("positions")
+    return headers.groupBy(*keys, "header").agg(positions)
+
+
+def csv_survey_report(general: DataFrame, research: DataFrame, questions: DataFrame, scale_labels: DataFrame) -> DataFrame:
+    """The whole two-cohort report from CSV files (``file_name``, ``content``), one table of files per cohort.
+
+    Every data record is one response. Files whose trimmed headers collide are left out
+    and written, with these headers, to a table of refused files beside the report.
+    """
+    folder = output_folder(questions.sparkSession, "csv_survey_report")
+    entries = []
+    for cohort, files in ((GENERAL, general), (RESEARCH, research)):
+        named = files.select(F.col("file_name").alias("file_id"), F.lit(None).cast("long").alias("form_id"), "content")
+        parsed = parse_files(named).withColumn("form_kind", F.lit(cohort)).join(codebook_maps(questions), "form_kind", "left")
+        rejected_files(parsed).drop("form_id").write.parquet(f"{folder}/rejected/cohort={cohort}")
+        wide = general_wide(parsed.where(~F.col("collides")), ANSWER_COLUMNS[cohort])
+        entries.append(cohort_entries(encode_cohort(wide, scale_labels, cohort), cohort))
+    return write_and_read(survey_report(entries), f"{folder}/report")
+
+
 def export_to_general_wide(spark: SparkSession, root: str) -> DataFrame:
     """The general forms' CSV exports as a wide response table, one column per alias; written."""
     parsed = parsed_exports(table(spark, root, "export_files"), table(spark, root, "forms"), table(spark, root, "questions"))

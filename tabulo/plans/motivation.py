@@ -22,7 +22,6 @@ from tabulo.plans.codebook import (
     ENCODING_PLANS,
     GENERAL_PLAN,
     LIKERT_COLUMNS,
-    NOMINAL,
     REPORT_FREQUENCIES,
     REPORT_PAIRS,
     RESEARCH_PLAN,
@@ -30,7 +29,7 @@ from tabulo.plans.codebook import (
     encoded_responses,
 )
 from tabulo.session import output_folder, write_and_read
-from tabulo.sources.tables import ANSWER_COLUMNS, COHORT_TABLES, GENERAL, RESEARCH, responses, table
+from tabulo.sources.tables import ANSWER_COLUMNS, GENERAL, RESEARCH, responses, table
 
 LIKERT_LEVELS = [1, 2, 3, 4, 5]
 
@@ -126,7 +125,11 @@ def crosstab_row_percent_wide(spark: SparkSession, root: str) -> DataFrame:
 
 def motivation_report_entries(spark: SparkSession, root: str, cohort: str) -> DataFrame:
     """One cohort's report entries: its frequency questions and its two-way tables."""
-    df = encoded_responses(spark, root, cohort)
+    return cohort_entries(encoded_responses(spark, root, cohort), cohort)
+
+
+def cohort_entries(df: DataFrame, cohort: str) -> DataFrame:
+    """The report entries of a cohort's encoded responses."""
     freqs = {q: clean(q) for q in REPORT_FREQUENCIES[cohort]}
     pairs = [
         (r, F.col(derived_name(cohort, r)), c, F.col(derived_name(cohort, c)))
@@ -280,9 +283,3 @@ def wide_answers_melt(spark: SparkSession, root: str) -> DataFrame:
             melt(df, columns, keep=[F.lit(cohort).alias("cohort"), "response_id", "form_id"], value_name="answer")
         )
     return parts[0].unionByName(parts[1])
-
-
-__all__ = [
-    "COHORT_TABLES",
-    "NOMINAL",
-]

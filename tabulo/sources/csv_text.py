@@ -11,7 +11,7 @@ parallel without any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulo.functions.text import clean, null_if_missing_token, strip_bom
@@ -25,6 +25,12 @@ RECORD_PATTERN = rf"({QUOTED}[^,\r\n]*+(?:,{QUOTED}[^,\r\n]*+)*+)(?:\r?\n|$)"
 CELL_PATTERN = rf",({QUOTED}[^,]*+)"
 
 
+def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below ``folder`` as one row: ``file_name`` (its full path) and ``content``, UTF-8."""
+    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
+    return files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
+
+
 def records(content: Column) -> Column:
     """The file's records as an array of raw record texts; blank lines are skipped."""
     parts = F.regexp_extract_all(strip_bom(content), F.lit(RECORD_PATTERN), 1)

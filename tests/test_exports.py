@@ -9,8 +9,8 @@ import os
 import pytest
 
 from tabulo.functions.text import MISSING_TOKENS, clean
-from tabulo.plans.exports import general_wide, parsed_exports
-from tabulo.sources.csv_text import cell_table, header_table, parse_files
+from tabulo.plans.exports import csv_survey_report, general_wide, parsed_exports
+from tabulo.sources.csv_text import cell_table, header_table, parse_files, read_csv_files
 
 # Made-up export files for the test: byte-order mark, CRLF, quotes, commas and
 # line breaks inside cells, padded headers, missing cells and tokens.
@@ -89,3 +89,23 @@ def test_inner_quotes_and_short_records_keep_every_cell(spark):
     assert sorted(tuple(r) for r in rows) == [
         (1, "a", '5" pipe'), (1, "b", 'x, "y"'), (1, "c", "z"), (2, "a", "only"), (2, "b", None), (2, "c", None)
     ]
+
+
+def test_report_from_csv_files_on_disk(spark, data_dir, tmp_path):
+    # Made-up exports: short line, extra column, inner quote, and a file that repeats a header.
+    tables = f"{data_dir}/sf0.001"
+    questions, labels = (spark.read.parquet(f"{tables}/{n}.parquet") for n in ("questions", "scale_labels"))
+    header = {r.alias: r.header.strip() for r in questions.where("form_kind = 'general'").collect()}
+    for kind in ("general", "research"):
+        (tmp_path / kind).mkdir()
+    first = f'"{header["lab_helps"]}",note,"{header["in_lab"]} "\nConcordo totalmente,5" pipe,Sim\nConcordo totalmente\n'
+    (tmp_path / "general" / "a.csv").write_text(first, encoding="utf-8")
+    (tmp_path / "general" / "b.csv").write_text("note, note\nx,y\n", encoding="utf-8")
+    (tmp_path / "research" / "c.csv").write_text("other\nx\n", encoding="utf-8")
+    general, research = (read_csv_files(spark, str(tmp_path / kind)) for kind in ("general", "research"))
+    rows = csv_survey_report(general, research, questions, labels).where("cohort = 'general'").collect()
+    got = {(r.kind, r.row_question, r.row_value, r.col_value): (r["count"], r.percent) for r in rows}
+    assert got["frequency", "lab_helps", "Concordo totalmente", None] == (2, 100.0)
+    assert got["frequency", "in_lab", "Sim", None] == (1, 50.0) and got["frequency", "in_lab", None, None] == (1, 50.0)
+    assert got["crosstab", "in_lab", "1", "5"] == (1, 100.0)
+    assert got["frequency", "may_switch", None, None] == (2, 100.0) and len(got) == 7
