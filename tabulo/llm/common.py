@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +40,17 @@ def small_side(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= most else df
 
 
+def sheltered(
+    df: DataFrame, used: tuple[str, ...], step: Callable[[DataFrame], DataFrame], added: tuple[str, ...] = ()
+) -> DataFrame:
+    """Apply ``step`` with all columns but ``used`` renamed, so its own columns cannot clash with them.
+
+    The result has the columns of ``df`` under their names, then those that ``step`` ``added``.
+    """
+    inner = [c if c in used else f"_in_{i}" for i, c in enumerate(df.columns)]
+    return step(df.toDF(*inner)).select(*inner, *added).toDF(*df.columns, *added)
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulo.llm.common import saved, small_side, table
+from tabulo.llm.common import saved, sheltered, small_side, table
 
 # A passage counts from this many words; a shorter item counts as a whole.
 WINDOW_WORDS = 13
@@ -26,6 +26,9 @@ SCHEMES = ((13, 7, 7), (8, 6, 3), (4, 3, 2), (1, 1, 1))
 # Up to this many item fingerprints are sent to the tasks that read documents (8 MB).
 MOST_SENT = 1_000_000
 
+# The columns that tell what a document shares with the benchmark.
+FOUND = ("n_words", "n_hit", "items", "contaminated")
+
 # Lower-cases A-Z and blanks every ASCII character that is no digit or letter.
 WORD_BYTES = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256)
@@ -101,9 +104,10 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     one in twenty words hit. Null and wordless texts share nothing, and neither do items
     without words. Repeated rows are judged alike. Columns with these names are replaced.
     """
-    added = ("n_words", "n_hit", "items", "contaminated")
-    docs = docs.drop(*added)
+    return sheltered(docs.drop(*FOUND), ("text",), lambda rows: _compared(rows, benchmark), FOUND)
+
 
+def _compared(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     @F.pandas_udf("scheme int, prints array<long>")
     def printed(texts: pd.Series) -> pd.DataFrame:
         hashes = [word_hashes(words_of(t)) for t in texts]
@@ -156,14 +160,12 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         }
     )
     contaminated = (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
-    return judged.withColumn("contaminated", contaminated).select(*docs.columns, *added)
+    return judged.withColumn("contaminated", contaminated)
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Drop the contaminated documents; all columns pass unchanged."""
-    text = docs.select(*[F.col(c).alias(f"_in_{i}") for i, c in enumerate(docs.columns)], F.col("text").alias("text"))
-    clean = with_contamination(text, benchmark).where(~F.col("contaminated"))
-    return clean.select(*[F.col(f"_in_{i}").alias(c) for i, c in enumerate(docs.columns)])
+    return sheltered(docs, ("text",), lambda rows: _compared(rows, benchmark).where(~F.col("contaminated")))
 
 
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:

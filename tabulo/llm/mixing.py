@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabulo.llm.common import saved, small_side, table, word_count
+from tabulo.llm.common import saved, sheltered, small_side, table, word_count
 
 # Documents that one task sorts within a source, on average.
 SLICE_ROWS = 5_000
@@ -147,6 +147,10 @@ def mixed_corpus(docs: DataFrame, seed: int = 11) -> DataFrame:
     A document's key comes from its own values, so it is worked out again when the texts
     are read for the result, and no text is shuffled.
     """
+    return sheltered(docs, ("doc_id", "text", "source"), lambda rows: _repeated(rows, seed))
+
+
+def _repeated(docs: DataFrame, seed: int) -> DataFrame:
     drawn = drawn_key(["doc_id"], text_quality(F.col("text")), seed).alias("drawn")
     rows = saved(docs.select("source", word_count(F.col("text")).alias("size"), drawn), "mixing")
     plan = small_side(source_plan(rows).withColumnRenamed("source", "_s"))

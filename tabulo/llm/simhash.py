@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulo.llm.common import saved, small_side, table
+from tabulo.llm.common import saved, sheltered, small_side, table
 
 SHINGLE_WORDS = 4
 MOST_BITS = 4
@@ -144,16 +144,20 @@ def one_per_group(docs: DataFrame, most: int = MOST_BITS) -> DataFrame:
     Ids that are null come last; rows that tie, such as repeated rows, leave one. All
     columns pass unchanged. Documents without words form one group.
     """
+    return sheltered(docs, ("doc_id", "text"), lambda rows: _first_of_groups(rows, most))
+
+
+def _first_of_groups(docs: DataFrame, most: int) -> DataFrame:
     tagged = saved(
-        docs.withColumns({"_row": F.monotonically_increasing_id(), "fingerprint_": simhash("text")}), "simhash_documents"
+        docs.withColumns({"_row": F.monotonically_increasing_id(), "fingerprint": simhash("text")}), "simhash_documents"
     )
-    rows = tagged.select(F.col("fingerprint_").alias("fingerprint"), "_row", "doc_id")
+    rows = tagged.select("fingerprint", "_row", "doc_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row"))
     winners = rows.join(fingerprint_groups(rows, most), "fingerprint").groupBy("root").agg(first.alias("first"))
     winners = winners.select(F.col("first._row").alias("_row"))
     # The dropped rows are the fewer ones, so the texts often need no shuffle.
     dropped = saved(rows.select("_row").join(winners, "_row", "left_anti"), "simhash_dropped")
-    return tagged.join(small_side(dropped), "_row", "left_anti").select(docs.columns)
+    return tagged.join(small_side(dropped), "_row", "left_anti")
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

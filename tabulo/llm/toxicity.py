@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulo.llm.common import saved, table
+from tabulo.llm.common import saved, sheltered, table
 from tabulo.llm.learning import bounded_sample, decision, drawn, fit_logistic, sigmoid
 
 # Stems are whole words, marked by a closing blank, and word beginnings of these lengths.
@@ -117,7 +117,7 @@ def stem_rates(text: str | None, stems: tuple[str, ...]) -> np.ndarray:
     if places:
         shouted = sum(len(w) > 3 and w.isupper() for w in words)
     rates[-3:-1] = len(places), shouted
-    rates[:-1] = np.log1p(1000 * rates[:-1] / len(words))
+    rates[:-1] = np.log1p(1000 * rates[:-1] / max(1, len(words)))
     rates[-1] = len(places) >= 2
     return rates
 
@@ -181,7 +181,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "score") -> DataFrame:
-    """Add ``out``, the chance that the ``text`` is toxic; null and empty texts have the lowest."""
+    """Add ``out``, the chance that the ``text`` is toxic; null texts and those without letters count as free of insults."""
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
@@ -199,8 +199,7 @@ def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Drop the documents that are more likely toxic than not; all columns pass unchanged."""
     seen = docs.select("doc_id", "text").where(~held_out())
     model = fit_toxicity_model(seen, labels.select("doc_id", "toxic").where(~held_out()))
-    scored = with_toxicity(docs, model, out="_toxicity")
-    return scored.where("_toxicity < 0.5").select(docs.columns)
+    return sheltered(docs, ("text",), lambda rows: with_toxicity(rows, model).where("score < 0.5"))
 
 
 def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:

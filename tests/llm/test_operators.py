@@ -138,6 +138,25 @@ def test_near_duplicates_equal_brute_force(spark, docs):
     assert simhash.one_per_group(docs.limit(0)).count() == 0
 
 
+def test_filters_pass_clashing_columns_unchanged(spark, docs):
+    names = ["_row", "score", "fingerprint", "n_words", "items", "_file", "_order", "a.b"]
+    rows = docs.where("doc_id < 60").withColumns({n: F.concat(F.lit(n), F.col("doc_id")) for n in names[:-1]})
+    rows = rows.withColumn(names[-1], F.concat(F.lit(names[-1]), F.col("doc_id")))
+    labels = spark.createDataFrame([(1, 0), (2, None)], "doc_id long, toxic int")
+    benchmark = spark.createDataFrame([(1, "none of these words")], "item_id long, text string")
+    for done in (
+        toxicity.without_toxic(rows, labels),
+        simhash.one_per_group(rows),
+        decontamination.without_contaminated(rows, benchmark),
+        mixing.mixed_corpus(rows),
+        sharding.shuffle_to_shards(rows, 3).drop("slot").select(*[f"`{c}`" for c in rows.columns]),
+    ):
+        assert done.columns == rows.columns
+        found = done.collect()
+        assert len({r.doc_id for r in found}) > 30
+        assert all(r[n] == f"{n}{r.doc_id}" for r in found for n in names)
+
+
 def test_close_pairs_at_every_distance(spark):
     rng = random.Random(2)
     signed = lambda x: x - 2**64 if x >= 2**63 else x
@@ -204,12 +223,14 @@ def test_toxicity_and_quality_are_learned(spark):
             words[rng.randrange(40)] = words[rng.randrange(40)] = rng.choice(["zorkwit", "zorkling"])
         mark = i % 4 == 0
         rows.append((i, " ".join(f"{w}%%" if mark else w for w in words), "xa", "s", int(i % 5 == 0), int(not mark)))
-    rows += [(None, None, None, None, None, None), (401, None, "xa", "s", 0, 1), (402, "", None, None, 0, None)]
+    rows += [(None, None, None, None, None, None), (401, None, "xa", "s", 0, 1), (402, "", None, None, 0, None), (403, "12 34 %", "xa", "s", 0, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, toxic int, quality int")
     seen = df.where("doc_id % 3 <> 0")
     model = toxicity.fit_toxicity_model(seen.select("doc_id", "text"), seen.select("doc_id", "toxic"))
     scored = toxicity.with_toxicity(df, model).where("doc_id % 3 = 0 and doc_id < 400").collect()
     assert sum((r.score >= 0.5) == r.toxic for r in scored) >= 0.98 * len(scored)
+    others = toxicity.with_toxicity(df, model).where("doc_id is null or doc_id > 400").collect()
+    assert len(others) == 4 and all(0 <= r.score < 0.5 for r in others)
     quality = cotraining.fit_quality_model(seen.drop("quality", "toxic"), seen.select("doc_id", "quality"))
     scored = cotraining.with_quality(df, quality).where("doc_id % 3 = 0 and doc_id < 400").collect()
     assert sum((r.score >= 0.5) == r["quality"] for r in scored) >= 0.95 * len(scored)
