@@ -1,18 +1,21 @@
-"""How coded answers relate: group differences, associations, a motivation score and changes over time."""
+"""How answers relate: group differences, associations, a motivation score, changes over time and telling words."""
 
 from __future__ import annotations
 
+import unicodedata
 from functools import reduce
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulo.functions.time import parse_submitted_text
 from tabulo.operators.encode import LIKERT, YES_NO, encode_columns
 from tabulo.operators.shares import with_share
 from tabulo.plans.codebook import LIKERT_COLUMNS
+from tabulo.session import output_folder, write_and_read
 from tabulo.sources.tables import GENERAL, RESEARCH, responses, table
 
 
@@ -138,3 +141,35 @@ def respondent_answer_changes(spark: SparkSession, root: str) -> DataFrame:
     counts = long.groupBy("cohort", "question", "from_code", "to_code").agg(F.count("*").alias("count"))
     shared = with_share(counts, ["cohort", "question", "from_code"])
     return shared.select("cohort", "question", "from_code", "to_code", "count", "percent")
+
+
+def composed(text: Column) -> Column:
+    """The text with every accent joined to its letter (Unicode form NFC), which Spark has no function for."""
+
+    @F.pandas_udf("string")
+    def compose(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
+
+    return compose(text)
+
+
+def comment_terms_by_switch_intent(spark: SparkSession, root: str) -> DataFrame:
+    """Words that set apart the comments of students who think of switching course.
+
+    Each comment gives its distinct words once, plus an empty one that counts the
+    comment itself, so one aggregation yields both the words' counts and the totals.
+    """
+    df = coded_answers(spark, root, GENERAL, {"may_switch": YES_NO}, ("comment",)).where("may_switch is not null and comment is not null")
+    words = F.regexp_extract_all(composed(F.lower("comment")), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
+    terms = df.select("may_switch", F.array_distinct(words).alias("terms")).where(F.size("terms") > 0)
+    terms = terms.select("may_switch", F.explode(F.array_append("terms", F.lit(""))).alias("term"))
+    counts = terms.groupBy("term").agg(
+        F.count_if(F.col("may_switch") == 1).alias("switch_comments"), F.count_if(F.col("may_switch") == 0).alias("other_comments")
+    )
+    counts = write_and_read(counts, output_folder(spark, "comment_terms"))
+    total = counts.where("term = ''").first()
+
+    def log_odds(group: str):
+        return F.log((F.col(group) + 0.5) / ((total[group] if total else 0) - F.col(group) + 0.5))
+
+    return counts.where("term <> ''").withColumn("log_odds", log_odds("switch_comments") - log_odds("other_comments"))
