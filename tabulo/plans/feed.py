@@ -250,39 +250,29 @@ def feed_survey_report(spark: SparkSession, root: str) -> DataFrame:
     two-way tables pair each response's codes (the role as cleaned text), and
     drop responses missing either side. Columns: form_id, then the report's.
     """
-    current = known_current_answers(spark, root).where(F.col("form_kind") == F.col("question_kind"))
-    coded = _encoded(current, spark, root, coded_only=False)
-    freq_pairs = [(k, q) for k, qs in REPORT_FREQUENCIES.items() for q in qs]
-    wanted = F.lit(False)
-    for k, q in freq_pairs:
-        wanted = wanted | ((F.col("form_kind") == k) & (F.col("alias") == q))
-    freq = coded.where(wanted).select(
-        "form_id",
-        F.col("form_kind").alias("cohort"),
-        F.lit(FREQUENCY).alias("kind"),
-        F.col("alias").alias("row_question"),
-        F.lit(None).cast("string").alias("col_question"),
-        clean("answer").alias("row_value"),
-        F.lit(None).cast("string").alias("col_value"),
-    )
-    aliases = sorted({a for _, r, c in REPORT_PAIRS for a in (r, c)})
-    per = coded.where(F.col("alias").isin(*aliases)).groupBy("response_id", "form_id", "form_kind").agg(
-        *[
-            F.max(F.when(F.col("alias") == a, clean("answer") if a == "role" else F.col("code").cast("string"))).alias(a)
-            for a in aliases
-        ]
+    questions = {q for qs in REPORT_FREQUENCIES.values() for q in qs} | {q for _, *pair in REPORT_PAIRS for q in pair}
+    current = known_current_answers(spark, root, F.col("alias").isin(*questions))
+    coded = _encoded(current.where("form_kind = question_kind"), spark, root, coded_only=False)
+    # One row per response, with each question's text and code; null where it was skipped.
+    given = F.struct(clean("answer").alias("text"), F.col("code").cast("string").alias("code"))
+    per = coded.groupBy("response_id", "form_id", F.col("form_kind").alias("cohort")).agg(
+        *[F.max(F.when(F.col("alias") == q, given)).alias(q) for q in sorted(questions)]
     )
-    paired = [
-        F.struct(
-            F.lit(k).alias("cohort"),
-            F.lit(CROSSTAB).alias("kind"),
-            F.lit(r).alias("row_question"),
-            F.lit(c).alias("col_question"),
-            F.col(r).alias("row_value"),
-            F.col(c).alias("col_value"),
-        )
-        for k, r, c in REPORT_PAIRS
+
+    def entry(kind: str, row: str, col: str | None, row_value: Column, col_value: Column) -> Column:
+        names = {"kind": F.lit(kind), "row_question": F.lit(row), "col_question": F.lit(col).cast("string")}
+        return F.struct(*[v.alias(k) for k, v in (names | {"row_value": row_value, "col_value": col_value}).items()])
+
+    def paired(question: str) -> Column:
+        return F.col(f"{question}.{'text' if question == 'role' else 'code'}")
+
+    nothing = F.lit(None).cast("string")
+    entries = [
+        F.when((F.col("cohort") == k) & F.col(q).isNotNull(), entry(FREQUENCY, q, None, F.col(f"{q}.text"), nothing))
+        for k, qs in REPORT_FREQUENCIES.items()
+        for q in qs
     ]
-    pairs = per.select("form_id", "form_kind", F.inline(F.array(*paired))).where("form_kind = cohort").drop("form_kind")
-    report = survey_report([freq, pairs], by=["form_id"]).select("form_id", *REPORT_COLUMNS)
+    entries += [F.when(F.col("cohort") == k, entry(CROSSTAB, r, c, paired(r), paired(c))) for k, r, c in REPORT_PAIRS]
+    long = per.select("form_id", "cohort", F.inline(F.array_compact(F.array(*entries))))
+    report = survey_report([long], by=["form_id"]).select("form_id", *REPORT_COLUMNS)
     return write_and_read(report, output_folder(spark, "feed_survey_report"))
