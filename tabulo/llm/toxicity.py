@@ -1,7 +1,7 @@
 """Toxicity scores by weak supervision.
 
 Lexicon voters are word stems that labelled toxic documents contain far more often than
-others; a few pattern voters look at how many words match and how they are written. A
+others, in one language or in all together; every labelled document counts. A few pattern voters look at how many words match and how they are written. A
 generative label model, fitted by expectation maximisation, estimates how reliable each
 voter is and how much it repeats what others say, and turns their votes on labelled and
 unlabelled documents into probabilities. A linear classifier trained on these scores the
@@ -12,25 +12,30 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabulo.llm.common import saved, sheltered, table
-from tabulo.llm.learning import bounded_sample, decision, drawn, fit_logistic, sigmoid
+from tabulo.llm.common import saved, sheltered, small_side, table
+from tabulo.llm.learning import decision, drawn, fit_logistic, sigmoid
 
 # Stems are whole words, marked by a closing blank, and word beginnings of these lengths.
 STEM_LENGTHS = (4, 5, 6, 7)
 
-# Labelled documents to learn from, and unlabelled ones that the label model adds.
+# Labelled documents that the label model and the classifier are fitted on, and unlabelled ones.
 MOST_LABELLED = 12_000
 MOST_UNLABELLED = 4_000
 MOST_VOTERS = 400
 
+# Counts that a task holds before it passes them on.
+HELD_COUNTS = 300_000
+
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -48,41 +53,62 @@ def word_stems(text: str) -> set[str]:
     return found
 
 
+def stem_counts(labelled: DataFrame) -> DataFrame:
+    """How many toxic and other documents have a stem: ``lang``, ``stem``, ``toxic``, ``n``.
+
+    Each task adds up its documents first, so a stem may come in several rows.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[tuple[str, int], Counter[str]] = {}
+
+        def rows() -> Iterator[pd.DataFrame]:
+            for (lang, toxic), found in held.items():
+                yield pd.DataFrame({"lang": lang, "stem": list(found), "toxic": toxic, "n": list(found.values())})
+            held.clear()
+
+        for batch in batches:
+            for lang, toxic, text in zip(batch.lang, batch.toxic, batch.text):
+                held.setdefault((lang, toxic), Counter()).update(word_stems(text or ""))
+                if sum(map(len, held.values())) > HELD_COUNTS:
+                    yield from rows()
+        yield from rows()
+
+    return labelled.select("lang", "toxic", "text").mapInPandas(count, "lang string, stem string, toxic int, n long")
+
+
 def telling_stems(labelled: DataFrame, most: int = MOST_VOTERS) -> list[str]:
-    """The stems of ``labelled`` (``text``, ``toxic``) that mark toxic documents, strongest first.
+    """The stems of ``labelled`` (``text``, ``lang``, ``toxic``) that mark toxic documents.
 
     The evidence for a stem is the likelihood ratio of its counts in toxic and other
-    documents against equal rates. It must be so large that among as many stems as were
-    compared, chance would bring forth about one.
+    documents against equal rates, in each language and in all together. It must be so
+    large that among as many stems as were compared there, chance would bring forth about
+    one. The strongest of every language come first, so none is crowded out by another.
     """
-
-    @F.pandas_udf("array<string>")
-    def stems(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: list(word_stems(t)) if t else [])
-
-    n = labelled.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all")).first()
-    toxic, other = n["toxic"] or 0, n["all"] - (n["toxic"] or 0)
-    if not toxic or not other:
-        return []
-    counts = (
-        labelled.select("toxic", F.explode(stems("text")).alias("stem"))
-        .groupBy("stem")
-        .agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b"))
-        .where("a >= 3")
-    )
-    counts = saved(counts, "stem_counts")
-    least = 2 * math.log(max(2, counts.count()))
+    where = F.explode(F.array(F.lit("all"), F.concat(F.lit("in "), F.col("lang")))).alias("group")
+    split = lambda n: [F.sum(F.when(F.col("toxic") == k, n).otherwise(0)) for k in (1, 0)]
+    a, b = split(F.col("n"))
+    counts = stem_counts(labelled).select(where, "stem", "toxic", "n").groupBy("group", "stem")
+    counts = saved(counts.agg(a.alias("a"), b.alias("b")).where("a >= 3"), "stem_counts")
+    toxic, other = split(F.lit(1))
+    sizes = labelled.select(where, "toxic").groupBy("group").agg(toxic.alias("toxic"), other.alias("other"))
+    sizes = sizes.join(counts.groupBy("group").agg(F.count("*").alias("compared")), "group")
     part = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
-    a, b, both = F.col("a"), F.col("b"), F.col("a") + F.col("b")
-    missing, total = toxic + other - both, toxic + other
+    a, b, toxic, other = (F.col(c) for c in ("a", "b", "toxic", "other"))
+    both, total = a + b, toxic + other
+    missing = total - both
     evidence = 2 * (
         part(a, both * toxic / total)
         + part(b, both * other / total)
         + part(toxic - a, missing * toxic / total)
         + part(other - b, missing * other / total)
     )
-    chosen = counts.where((a / toxic > 4 * b / other) & (evidence >= least))
-    return [r["stem"] for r in chosen.orderBy(evidence.desc(), "stem").limit(most).collect()]
+    telling = counts.join(F.broadcast(sizes), "group").withColumn("evidence", evidence)
+    telling = telling.where((a * other > 4 * b * toxic) & (F.col("evidence") >= 2 * F.log(F.greatest("compared", F.lit(2)))))
+    place = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("evidence"), "stem"))
+    best = telling.withColumn("place", place).where(F.col("place") <= most).groupBy("stem")
+    best = best.agg(F.min("place").alias("place"), F.max("evidence").alias("evidence"))
+    return [r["stem"] for r in best.orderBy("place", F.desc("evidence"), "stem").limit(most).collect()]
 
 
 @lru_cache(maxsize=2)
@@ -122,21 +148,23 @@ def stem_rates(text: str | None, stems: tuple[str, ...]) -> np.ndarray:
     return rates
 
 
-def posterior_labels(votes: np.ndarray, known: np.ndarray, rounds: int = 25) -> np.ndarray:
+def posterior_labels(votes: np.ndarray, known: np.ndarray, weight: np.ndarray, rounds: int = 25) -> np.ndarray:
     """The chance of toxicity of each row from its voters, by expectation maximisation.
 
-    ``votes`` says which voters fire; ``known`` holds labels, or nan where there is none.
-    Voters that fire together beyond what the label explains share one vote's weight.
-    Labelled rows anchor the two classes: their label counts as one more, very reliable
-    vote.
+    ``votes`` says which voters fire; ``known`` holds labels, or nan where there is none;
+    ``weight`` says how many rows a row stands for. Voters that fire together beyond what
+    the label explains share one vote's weight. Labelled rows anchor the two classes:
+    their label counts as one more, very reliable vote.
     """
     labelled = ~np.isnan(known)
-    chance = np.where(labelled, known, np.nanmean(known) if labelled.any() else 0.1)
+    start = np.average(known[labelled], weights=weight[labelled]) if labelled.any() else 0.1
+    chance = np.where(labelled, known, start)
     votes = votes.astype(np.float32)
     for _ in range(rounds):
-        share = np.clip(chance.mean(), 1e-3, 1 - 1e-3)
-        on = (chance @ votes + 0.1) / (chance.sum() + 1)
-        off = ((1 - chance) @ votes + 0.01) / ((1 - chance).sum() + 1)
+        share = np.clip(np.average(chance, weights=weight), 1e-3, 1 - 1e-3)
+        toxic, other = weight * chance, weight * (1 - chance)
+        on = (toxic @ votes + 0.1) / (toxic.sum() + 1)
+        off = (other @ votes + 0.01) / (other.sum() + 1)
         # What the label does not explain, in place: the sample is the largest thing in memory.
         rest = np.outer(chance.astype(np.float32), (off - on).astype(np.float32))
         rest += votes
@@ -151,33 +179,56 @@ def posterior_labels(votes: np.ndarray, known: np.ndarray, rounds: int = 25) ->
     return chance
 
 
+def sample_shares(sizes: dict[tuple[str, int], int], most: int) -> dict[tuple[str, int], tuple[float, float]]:
+    """The share to draw of the documents of each language and label, and the weight of a drawn one.
+
+    ``most`` is dealt out evenly, and what small groups leave goes to the larger ones, so
+    rare toxic documents are kept whole. The weights give toxic documents their true
+    share of each language again.
+    """
+    taken, left = {}, float(most)
+    for i, key in enumerate(sorted(sizes, key=lambda k: (sizes[k], k))):
+        taken[key] = min(sizes[key], left / (len(sizes) - i))
+        left -= taken[key]
+    of_lang = lambda numbers, lang: sum(n for (other, _), n in numbers.items() if other == lang)
+    thinned = {lang: of_lang(taken, lang) / of_lang(sizes, lang) for lang, _ in sizes}
+    return {k: (taken[k] / n, thinned[k[0]] * n / taken[k]) for k, n in sizes.items()}
+
+
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
+    """Learn from ``docs`` (``doc_id``, ``text``, and ``lang`` if known) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    At most about MOST_LABELLED labelled and MOST_UNLABELLED other documents are read.
+    The voters are chosen by all labelled documents. Their reliability and the classifier
+    are fitted on about MOST_LABELLED labelled and MOST_UNLABELLED other documents.
     Null labels and ids are left out. Without labels of both kinds nothing is toxic.
     """
-    known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    # The sample's bound is the proof that it may be sent to every task.
-    sample = F.broadcast(bounded_sample(known, "doc_id", MOST_LABELLED))
-    labelled = docs.join(sample, "doc_id").select("text", "toxic")
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
+    docs = docs.select("doc_id", "text", lang.alias("lang"))
+    known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id")
+    known = small_side(saved(known.agg(F.max("toxic").cast("int").alias("toxic")), "toxic_labels"))
+    labelled = docs.join(known, "doc_id")
     stems = tuple(telling_stems(labelled))
     if not stems:
         return ToxicityModel((), np.array([0.0, 0.0, 0.0, -5.0]))
+    sizes = {(r["lang"], r["toxic"]): r["n"] for r in labelled.groupBy("lang", "toxic").agg(F.count("*").alias("n")).collect()}
+    shares = [(*key, *share) for key, share in sample_shares(sizes, MOST_LABELLED).items()]
+    shares = docs.sparkSession.createDataFrame(shares, "lang string, toxic int, share double, weight double")
+    sample = labelled.join(F.broadcast(shares), ["lang", "toxic"]).where(drawn(F.col("doc_id"), F.col("share"), 3))
     others = docs.where(drawn(F.col("doc_id"), MOST_UNLABELLED / max(1, docs.count()), 17))
-    others = others.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_anti")
+    others = others.join(known, "doc_id", "left_anti")
 
     @F.pandas_udf("array<float>")
     def rates(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: stem_rates(t, stems))
 
-    rows = labelled.unionByName(others.select("text", F.lit(None).cast("int").alias("toxic")))
-    rows = rows.select(F.col("toxic").cast("double"), rates("text").alias("x")).toPandas()
+    others = others.select("text", F.lit(None).cast("int").alias("toxic"), F.lit(1.0).alias("weight"))
+    rows = sample.select("text", "toxic", "weight").unionByName(others)
+    rows = rows.select(F.col("toxic").cast("double"), "weight", rates("text").alias("x")).toPandas()
     x = np.stack(list(rows.pop("x"))).astype(np.float32, copy=False)
-    order = np.lexsort([*x.T[:4], x.sum(axis=1), rows.toxic])  # tasks return in any order
-    x, known_labels = x[order], rows.toxic.to_numpy()[order]
-    chance = posterior_labels(x > 0, known_labels)
-    return ToxicityModel(stems, fit_logistic(x, chance, ridge=1e-5, steps=600))
+    order = np.lexsort([*x.T[:4], x.sum(axis=1), rows.weight, rows.toxic])  # tasks return in any order
+    x, known_labels, weight = x[order], rows.toxic.to_numpy()[order], rows.weight.to_numpy()[order]
+    chance = posterior_labels(x > 0, known_labels, weight)
+    return ToxicityModel(stems, fit_logistic(x, chance, weight, ridge=1e-5, steps=600))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "score") -> DataFrame:
@@ -197,14 +248,13 @@ def held_out() -> Column:
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Drop the documents that are more likely toxic than not; all columns pass unchanged."""
-    seen = docs.select("doc_id", "text").where(~held_out())
-    model = fit_toxicity_model(seen, labels.select("doc_id", "toxic").where(~held_out()))
+    model = fit_toxicity_model(docs.where(~held_out()), labels.select("doc_id", "toxic").where(~held_out()))
     return sheltered(docs, ("text",), lambda rows: with_toxicity(rows, model).where("score < 0.5"))
 
 
 def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
     """A toxicity score for every document, learned without the held-out ones."""
-    docs = table(spark, tables, "documents").select("doc_id", "text")
+    docs = table(spark, tables, "documents").select("doc_id", "text", "lang")
     labels = table(spark, tables, "labels").select("doc_id", "toxic")
     model = fit_toxicity_model(docs.where(~held_out()), labels.where(~held_out()))
     return with_toxicity(docs, model).select(

@@ -236,3 +236,20 @@ def test_toxicity_and_quality_are_learned(spark):
     assert sum((r.score >= 0.5) == r["quality"] for r in scored) >= 0.95 * len(scored)
     unlabelled = toxicity.fit_toxicity_model(seen.select("doc_id", "text"), seen.select("doc_id", "toxic").limit(0))
     assert toxicity.with_toxicity(df, unlabelled).where("score >= 0.5").count() == 0
+
+
+def test_toxicity_of_a_rare_language_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MOST_LABELLED", 60)
+    rng, rows = random.Random(4), []
+    for i in range(900):
+        lang, letters, insult = ("xb", "klmnpu", "pukkolm") if i % 15 == 0 else ("xa", "abcdeo", "dabbeco")
+        words = prose(rng, letters, 40).split()
+        toxic = i // 15 % 6 == 0
+        if toxic:
+            # Invented insults.
+            words[rng.randrange(20)] = words[20 + rng.randrange(20)] = insult
+        rows.append((i, " ".join(words), lang, int(toxic)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.fit_toxicity_model(df.drop("toxic"), df.select("doc_id", "toxic"))
+    scored = toxicity.with_toxicity(df, model).where("lang = 'xb'").collect()
+    assert [r.score >= 0.5 for r in scored] == [r.toxic == 1 for r in scored]
