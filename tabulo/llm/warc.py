@@ -131,24 +131,22 @@ def page_records(pages: DataFrame, captured: str, least_bytes: int = 0) -> DataF
     return pages.select(header.cast("binary").alias("record_header"), "payload")
 
 
-def archived_pages(spark: SparkSession, tables: str, captured: str = "2024-01-01T00:00:00Z") -> DataFrame:
-    """Archive all pages and describe each from what the archive gives back.
+def archived_pages(
+    spark: SparkSession, tables: str, captured: str = "2024-01-01T00:00:00Z", folder: str | None = None
+) -> DataFrame:
+    """Archive all pages, write them as WARC files and describe each record that the archive gives back.
 
-    The facts about a payload are taken from the stored bytes before the join, so the
-    payloads themselves are not sent once per record.
+    The archive and its ``files`` go to the new folder ``folder``, by default one under
+    the shared checkpoint folder.
     """
-    folder = output_folder(spark, "warc")
+    folder = folder or output_folder(spark, "warc")
     write_archive(page_records(table(spark, tables, "pages").select("page_id", "url", "html"), captured), folder)
-    facts = stored_payloads(spark, folder).select(
-        "digest",
-        F.octet_length("payload").cast("long").alias("payload_bytes"),
-        base32_sha1(F.col("payload")).alias("payload_digest"),
-    )
-    records = spark.read.parquet(f"{folder}/headers").join(facts, "digest")
+    records = read_archive(spark, folder)
+    export_warc(records, f"{folder}/files")
     return records.select(
         page_number("WARC-Record-ID").alias("page_id"),
-        "payload_bytes",
-        "payload_digest",
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        base32_sha1(F.col("payload")).alias("payload_digest"),
         header_field("WARC-Type").alias("record_type"),
         page_number("WARC-Refers-To").alias("refers_to"),
     )

@@ -107,6 +107,19 @@ def test_archive_gives_back_every_record(spark):
     assert sum(gzip.open(f).read().count(b"WARC/1.1\r\n") for f in files) == len(pages)
 
 
+def test_archived_pages_are_rebuilt_and_written_as_warc_files(spark):
+    pages = [(1, "http://a/", "same"), (5, "http://b/", "same"), (4, "u", "ü\r\n\r\n"), (6, "v", None)]
+    root = tempfile.mkdtemp(prefix="pages-")
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{root}/pages.parquet")
+    rows = {r.page_id: r for r in warc.archived_pages(spark, root, folder=f"{root}/archive").collect()}
+    assert {i: (r.payload_bytes, r.record_type, r.refers_to) for i, r in rows.items()} == {
+        1: (4, "revisit", 5), 5: (4, "response", None), 4: (6, "response", None), 6: (0, "response", None)
+    }
+    files = [os.path.join(root, "archive/files", f) for f in os.listdir(f"{root}/archive/files") if f.endswith(".gz")]
+    written = b"".join(gzip.open(f).read() for f in files)
+    assert written.count(b"WARC/1.1\r\n") == len(pages) and written.count(b"\r\n\r\nsame\r\n\r\n") == 1
+
+
 def test_statistics_and_outliers(spark, docs):
     odd = [(900 + i, " ".join("%%% ## a" for _ in range(60 + i)).replace("a", str(i)), "xa", "s1", "x") for i in range(3)]
     odd.append((950, "a b c d\na b c d\nq a b c", "xa", "s1", "x"))
