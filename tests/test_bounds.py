@@ -7,6 +7,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tabulo.operators.stats import independence_test, raking_weights
@@ -84,6 +85,13 @@ def test_raking_on_rows_built_here(spark):
     assert abs(w[w.band == "a"]["cell_weight"].sum() / 4 - 0.75) < 1e-6
 
 
+def test_raking_refuses_targets_that_empty_cells_rule_out(spark):
+    sample = spark.createDataFrame([(1, "a"), (2, "b")], "wave int, band string")
+    target = spark.createDataFrame([(1, "a"), (2, "a"), (2, "b"), (2, "a")], "wave int, band string")
+    with pytest.raises(PythonException, match="a share is still off by 0.5"):
+        raking_weights(sample, target).collect()
+
+
 def test_independence_statistic_matches_its_formula(spark):
     rows = [(r, c) for r, c, n in [(0, 1, 10), (0, 2, 20), (1, 1, 30), (1, 2, 5), (1, 3, 7), (None, 1, 4)] for _ in range(n)]
     df = spark.createDataFrame(rows, "r int, c int")
