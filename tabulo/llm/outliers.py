@@ -26,6 +26,9 @@ LEAST_ROWS = 200
 # The covariance of the central half of normal rows in four dimensions times this is that of all.
 HALF_SCALE = 2.11
 
+# A logarithm of a determinant that falls by less than this has settled; sums differ by rounding.
+SETTLED = 1e-9
+
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """Replace the text by its statistics, each a whole number (0 for null):
@@ -162,24 +165,30 @@ def closest_half(rows: DataFrame, estimates: DataFrame, size: int) -> DataFrame:
     return inner.groupBy("group", "start").agg(*[F.sum(c).alias(c) for c in added])
 
 
-def core_estimates(rows: DataFrame, floors: tuple[float, ...], steps: int) -> DataFrame:
+def core_estimates(rows: DataFrame, floors: tuple[float, ...]) -> DataFrame:
     """The minimum-covariance-determinant estimate of each ``group`` of ``rows`` (``x0``, ``x1``...).
 
-    Two starts are refined by ``steps`` concentration steps, each of which lowers the
-    determinant: the medians with the spread of ``floors``, and all rows. The one with
-    the smaller determinant is taken.
+    Two starts are refined by concentration steps until their determinant falls no
+    further: the medians with the spread of ``floors``, and all rows. The one with the
+    smaller determinant is taken.
     """
     size = len(floors)
-    medians = [F.percentile_approx(f"x{i}", 0.5, 1_000).alias(f"median{i}") for i in range(size)]
+    medians = [F.percentile_approx(f"x{i}", 0.5, 10_000).alias(f"median{i}") for i in range(size)]
     first = saved(rows.groupBy("group").agg(*sums(size), *medians), "core_start")
     unit = [F.lit(floors[i] if i == j else 0.0).alias(f"l{i}{j}") for i, j in _pairs(size)]
     central = first.select(
         "group", F.lit(0).alias("start"), *[F.col(f"median{i}").alias(f"m{i}") for i in range(size)], *unit
     )
     whole = estimate(first.withColumn("start", F.lit(1)), floors, 1.0).drop("log_det")
-    estimates = saved(central.unionByName(whole), "core_estimates")
-    for _ in range(steps):
-        estimates = saved(estimate(closest_half(rows, estimates, size), floors, HALF_SCALE), "core_estimates")
+    # The starts are no estimates of a half, so their determinants do not compare.
+    falling = saved(central.unionByName(whole).withColumn("log_det", F.lit(float("inf"))), "core_estimates")
+    estimates = falling.limit(0)
+    while not falling.isEmpty():
+        before = falling.select("group", "start", F.col("log_det").alias("_before"))
+        moved = estimate(closest_half(rows, falling.drop("log_det"), size), floors, HALF_SCALE)
+        moved = moved.join(F.broadcast(before), ["group", "start"])
+        falling = saved(moved.where(F.col("log_det") < F.col("_before") - SETTLED).drop("_before"), "core_estimates")
+        estimates = estimates.unionByName(falling)
     best = F.min_by(F.struct(*_parameters(size)), F.struct("log_det", "start"))
     return saved(estimates.groupBy("group").agg(best.alias("_e")).select("group", "_e.*"), "core_best")
 
@@ -189,7 +198,6 @@ def judge(
     floors: tuple[float, ...] = FLOORS,
     limit: float = LIMIT,
     least: int = LEAST_ROWS,
-    steps: int = 3,
 ) -> DataFrame:
     """Add ``base_failed``, ``distance`` and ``kept`` to rows of statistics with ``lang`` and ``source``.
 
@@ -205,7 +213,7 @@ def judge(
     found = saved(groups(rows, least), "outlier_groups")
     same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
     rows = rows.join(found, same)
-    estimates = core_estimates(rows.where("fits").select("group", *xs), floors, steps)
+    estimates = core_estimates(rows.where("fits").select("group", *xs), floors)
     judged = rows.join(estimates, "group", "left").withColumn("distance", F.sqrt(squared_distance(len(floors))))
     near = F.coalesce(F.col("distance") <= limit**0.5, F.lit(True))
     return judged.select(*stats.columns, "base_failed", "distance", (F.col("fits") & near).alias("kept"))

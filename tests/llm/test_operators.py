@@ -133,6 +133,17 @@ def test_statistics_and_outliers(spark, docs):
     assert outliers.judge(outliers.text_statistics(docs.limit(0))).count() == 0
 
 
+def test_core_of_a_contaminated_group_has_settled(spark):
+    rng = random.Random(6)
+    rows = [("g", rng.gauss(0, 1), rng.gauss(0, 1)) for _ in range(560)]
+    rows += [("g", rng.gauss(4, 2), rng.gauss(3, 2)) for _ in range(440)]
+    rows = spark.createDataFrame(rows, "group string, x0 double, x1 double").cache()
+    core = outliers.core_estimates(rows, (0.1, 0.1))
+    again = outliers.closest_half(rows, core.withColumn("start", F.lit(0)), 2)
+    again = outliers.estimate(again, (0.1, 0.1), outliers.HALF_SCALE).first()
+    assert again.log_det > core.select(F.log("l00") + F.log("l11")).first()[0] - 1e-6
+
+
 def test_near_duplicates_equal_brute_force(spark, docs):
     prints = docs.select("doc_id", simhash.simhash("text").alias("fingerprint")).collect()
     roots = {r.fingerprint: r.root for r in simhash.fingerprint_groups(spark.createDataFrame(prints)).collect()}
