@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tabulo.llm.common import WORD, saved, table
 
 # The smallest spread taken seriously of each transformed statistic, in the order of ``features``.
-FLOORS = (0.06, 0.3, 0.3, 0.2)
+# The last lets repetition alone reject a text: from 43 % of the words on, where a group has none.
+FLOORS = (0.06, 0.3, 0.3, 0.085)
 
 # Largest squared distance kept. Of normal rows with four statistics, one in 20,000 is beyond it.
 LIMIT = 25.0
@@ -85,7 +86,7 @@ def features() -> list[Column]:
         F.log(F.greatest(F.col("word_chars"), F.lit(1)) / words),
         F.log1p(100 * F.col("n_symbols") / words),
         F.log1p(F.col("n_dup_lines").cast("double")),
-        F.sqrt(F.col("n_repeat_words") / words),
+        F.col("n_repeat_words") / words,
     ]
 
 

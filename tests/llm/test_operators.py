@@ -133,6 +133,15 @@ def test_statistics_and_outliers(spark, docs):
     assert outliers.judge(outliers.text_statistics(docs.limit(0))).count() == 0
 
 
+def test_strong_repetition_alone_rejects(spark):
+    rng = random.Random(5)
+    rows = [(i, "xa", "s", 200, rng.randint(880, 920), 0, 0, 0) for i in range(300)]
+    rows += [(900 + share, "xa", "s", 200, 900, 0, 0, 2 * share) for share in (20, 28, 45)]
+    names = "doc_id long, lang string, source string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+    kept = {r.doc_id: r.kept for r in outliers.judge(spark.createDataFrame(rows, names)).collect()}
+    assert (kept[920], kept[928], kept[945]) == (True, True, False)
+
+
 def test_core_of_a_contaminated_group_has_settled(spark):
     rng = random.Random(6)
     rows = [("g", rng.gauss(0, 1), rng.gauss(0, 1)) for _ in range(560)]
