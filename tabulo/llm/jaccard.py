@@ -15,6 +15,7 @@ the links it followed: at most one per set, even where thousands of sets are all
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import combinations
 from math import comb
 
@@ -30,6 +31,13 @@ from tabulo.llm.simhash import connected
 SHINGLE_WORDS = 4
 SIMILARITY = 85
 
+# Shingles that are hashed at a time, and what their hashes are made of: any odd base and
+# one random value for each byte.
+CHUNK = 1 << 17
+BASE = 0x5851F42D4C957F2D
+INVERSE = pow(BASE, -1, 1 << 64)
+BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+
 # Largest size whose subsets may be listed, and what an entry of an inverted list costs in
 # rows of subsets: it is sorted, joined with its signature and compared within its list.
 MOST_SMALL = 24
@@ -55,22 +63,40 @@ def least_partner(size: int, percent: int = SIMILARITY) -> int:
     return -(-percent * size // 100)
 
 
+@lru_cache(maxsize=64)
+def _powers(base: int, size: int) -> np.ndarray:
+    """The first 2 ** ``size`` powers of ``base``, modulo 2 ** 64."""
+    steps = np.full(1 << size, base, dtype=np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
+
+
 def shingles(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     """The distinct shingles of a whole text as ascending 64-bit hashes.
 
     A-Z are lower-cased and words are split at blanks. A text with fewer words than a
-    shingle is one shingle; one without words has none.
+    shingle is one shingle; one without words has none. All shingles are hashed together:
+    each is the difference of two running sums over the bytes, moved to the text's start.
     """
-    from xxhash import xxh64_intdigest
-
-    words = (text or "").encode("utf-8", "replace").lower().split()
-    if not words:
+    line = b" ".join((text or "").encode("utf-8", "replace").lower().split())
+    data = np.frombuffer(line, np.uint8)
+    if not len(data):
         return np.zeros(0, dtype=np.uint64)
-    line = b" ".join(words)
-    ends = np.cumsum([len(w) + 1 for w in words]) - 1
-    last = ends[min(width, len(words)) - 1 :].tolist()
-    first = [0, *(ends[: len(last) - 1] + 1).tolist()]
-    return np.unique(np.fromiter((xxh64_intdigest(line[a:b]) for a, b in zip(first, last)), np.uint64, len(last)))
+    blanks = np.flatnonzero(data == 0x20)
+    first = np.concatenate([[0], blanks + 1])
+    last = np.concatenate([blanks, [len(data)]])[min(width, len(first)) - 1 :]
+    first = first[: len(last)]
+    found = [np.zeros(0, dtype=np.uint64)]
+    for at in range(0, len(last), CHUNK):
+        a, b = first[at : at + CHUNK], last[at : at + CHUNK]
+        piece = data[a[0] : b[-1]]
+        sums = np.zeros(len(piece) + 1, dtype=np.uint64)
+        size = len(piece).bit_length()
+        np.cumsum(BYTE_VALUES[piece] * _powers(BASE, size)[: len(piece)], out=sums[1:])
+        value = (sums[b - a[0]] - sums[a - a[0]]) * _powers(INVERSE, size)[a - a[0]]
+        value = (value ^ (value >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+        found.append(np.unique(value ^ (value >> np.uint64(29))))
+    return found[1] if len(found) == 2 else np.unique(np.concatenate(found))
 
 
 def signature(hashes: np.ndarray) -> bytes:
@@ -122,16 +148,17 @@ def described(text: Column, frequent: dict[int, int], percent: int = SIMILARITY)
     return F.pandas_udf(of, "n_shingles long, key binary, bits binary, lead array<long>")(text)
 
 
-def whole_set(text: Column) -> Column:
-    """All shingles of a text and the key of their set."""
+def with_shingles(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by all its ``shingles``, in the rows whose ``key`` is that of the text's set."""
     from xxhash import xxh128_digest
 
-    def of(texts: pd.Series) -> pd.DataFrame:
-        found = [shingles(t) for t in texts]
-        rows = [(f.view(np.int64), xxh128_digest(f.tobytes())) for f in found]
-        return pd.DataFrame(rows, columns=["shingles", "key"])
+    def matched(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = frame.pop("text").map(shingles)
+            right = [xxh128_digest(f.tobytes()) == key for f, key in zip(found, frame.pop("key"))]
+            yield frame.assign(shingles=found.map(lambda f: f.view(np.int64)))[right]
 
-    return F.pandas_udf(of, "shingles array<long>, key binary")(text)
+    return texts.mapInPandas(matched, "set_id long, family long, total long, n_shingles long, shingles array<long>")
 
 
 def frequent_shingles(docs: DataFrame, sample: int = ORDER_SAMPLE, most: int = MOST_FREQUENT) -> dict[int, int]:
@@ -220,23 +247,23 @@ def followed(count: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> lis
     return links
 
 
-def alike_by_signature(group: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
+def alike_by_signature(group: dict[str, np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links between the sets of a list whose signatures do not rule out that they are similar."""
-    size = group["n_shingles"].to_numpy()
+    size = group["n_shingles"]
     width = min(map(len, group["bits"]))
-    bits = np.frombuffer(b"".join(folded(b, width) for b in group["bits"]), np.uint64).reshape(len(group), -1)
+    bits = np.frombuffer(b"".join(folded(b, width) for b in group["bits"]), np.uint64).reshape(len(size), -1)
 
     def linked(node: int, others: np.ndarray) -> np.ndarray:
         differing = np.bitwise_count(bits[others] ^ bits[node]).sum(axis=1, dtype=np.int64)
         return (100 + percent) * differing <= (100 - percent) * (size[others] + size[node])
 
-    return followed(len(group), linked)
+    return followed(len(size), linked)
 
 
-def alike_by_shingles(group: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
+def alike_by_shingles(group: dict[str, np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links between the sets of a family that are similar."""
-    size = group["n_shingles"].to_numpy()
-    _, flat = np.unique(np.concatenate(group["shingles"].to_list()), return_inverse=True)
+    size = group["n_shingles"]
+    _, flat = np.unique(np.concatenate(group["shingles"]), return_inverse=True)
     starts = np.concatenate([[0], np.cumsum(size)])
     member = np.zeros(flat.max() + 1, dtype=bool)
 
@@ -244,13 +271,16 @@ def alike_by_shingles(group: pd.DataFrame, percent: int) -> list[tuple[int, int]
         own = flat[starts[node] : starts[node + 1]]
         member[own] = True
         fits = np.flatnonzero(100 * np.minimum(size[others], size[node]) >= percent * np.maximum(size[others], size[node]))
-        shared = np.array([np.count_nonzero(member[flat[starts[o] : starts[o + 1]]]) for o in others[fits]], dtype=np.int64)
-        member[own] = False
         hit = np.zeros(len(others), dtype=bool)
-        hit[fits] = 100 * shared >= percent * (size[others[fits]] + size[node] - shared)
+        if len(fits):
+            sizes = size[others[fits]]
+            met = member[np.concatenate([flat[starts[o] : starts[o + 1]] for o in others[fits]])]
+            shared = np.add.reduceat(met, np.cumsum(sizes) - sizes, dtype=np.int64)
+            hit[fits] = 100 * shared >= percent * (sizes + size[node] - shared)
+        member[own] = False
         return hit
 
-    return followed(len(group), linked)
+    return followed(len(size), linked)
 
 
 def in_blocks(rows: DataFrame, group: str, blocks: Column) -> DataFrame:
@@ -265,33 +295,36 @@ def in_blocks(rows: DataFrame, group: str, blocks: Column) -> DataFrame:
     return split.withColumn("part", part).drop("_blocks", "_other", group)
 
 
-def scanned(rows: DataFrame, alike: Callable[[pd.DataFrame, int], list[tuple[int, int]]], percent: int) -> DataFrame:
+def scanned(rows: DataFrame, alike: Callable[[dict[str, np.ndarray], int], list[tuple[int, int]]], percent: int) -> DataFrame:
     """Links (``a``, ``b``) that ``alike`` follows within each ``part`` of ``rows``."""
 
-    def links(pieces: list[pd.DataFrame]) -> pd.DataFrame:
-        group = pd.concat(pieces, ignore_index=True) if len(pieces) > 1 else pieces[0]
-        ids = group["set_id"].to_numpy()
-        found = alike(group, percent) if len(group) > 1 else []
-        return pd.DataFrame([(ids[a], ids[b]) for a, b in found], columns=["a", "b"], dtype="int64")
+    def links(frame: pd.DataFrame, runs: list[tuple[int, int]]) -> pd.DataFrame:
+        columns = {name: frame[name].to_numpy() for name in frame.columns}
+        found = [np.zeros((0, 2), dtype=np.int64)]
+        for start, end in runs:
+            if end - start > 1:
+                pairs = alike({name: values[start:end] for name, values in columns.items()}, percent)
+                if pairs:
+                    found.append(columns["set_id"][start:end][np.array(pairs)])
+        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
+        # The last part of a batch may go on in the next one.
+        rest = None
         for frame in frames:
-            part = frame["part"].to_numpy()
-            for start, end in _runs(part):
-                if held and held[0]["part"].iat[0] != part[start]:
-                    yield links(held)
-                    held = []
-                held.append(frame.iloc[start:end])
-        if held:
-            yield links(held)
+            frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
+            *complete, (start, _) = _runs(frame["part"].to_numpy())
+            yield links(frame, complete)
+            rest = frame.iloc[start:]
+        if rest is not None:
+            yield links(rest, [(0, len(rest))])
 
     return rows.repartition("part").sortWithinPartitions("part").mapInPandas(scan, "a long, b long").distinct()
 
 
 def _runs(values: np.ndarray) -> list[tuple[int, int]]:
     cuts = np.flatnonzero(values[1:] != values[:-1]) + 1
-    return list(zip([0, *cuts.tolist()], [*cuts.tolist(), len(values)])) if len(values) else []
+    return list(zip([0, *cuts.tolist()], [*cuts.tolist(), len(values)]))
 
 
 def grouped(links: DataFrame) -> DataFrame:
@@ -321,9 +354,7 @@ def large_links(docs: DataFrame, sets: DataFrame, least: int, percent: int = SIM
     members = saved(found.join(totals, "family").withColumnRenamed("doc_id", "of"), "family_members")
     # Only families read their texts again. The key tells apart rows that repeat an id.
     texts = docs.join(small_side(members), F.col("doc_id").eqNullSafe(F.col("of")))
-    texts = texts.select("set_id", "family", "total", "n_shingles", "key", whole_set(F.col("text")).alias("set"))
-    texts = texts.where(F.col("key") == F.col("set.key")).dropDuplicates(["set_id"])
-    texts = texts.select("set_id", "family", "total", "n_shingles", "set.shingles")
+    texts = with_shingles(texts.select("set_id", "family", "total", "n_shingles", "key", "text")).dropDuplicates(["set_id"])
     return scanned(in_blocks(texts, "family", F.ceil(F.col("total") / FAMILY_SHINGLES)), alike_by_shingles, percent)
 
 
