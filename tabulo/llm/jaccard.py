@@ -249,13 +249,27 @@ def followed(count: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> lis
 
 def alike_by_signature(group: dict[str, np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links between the sets of a list whose signatures do not rule out that they are similar."""
-    size = group["n_shingles"]
-    width = min(map(len, group["bits"]))
-    bits = np.frombuffer(b"".join(folded(b, width) for b in group["bits"]), np.uint64).reshape(len(size), -1)
+    size, bits = group["n_shingles"], group["bits"]
+    width = np.array([len(b) for b in bits])
+    # Two signatures are compared at the smaller width; similar sets are at most one step apart.
+    level = {}
+    for at in set(width.tolist()):
+        fits = np.flatnonzero((width == at) | (width == 2 * at))
+        rows = np.frombuffer(b"".join(folded(b, at) for b in bits[fits]), np.uint64).reshape(len(fits), -1)
+        place = np.full(len(size), -1)
+        place[fits] = np.arange(len(fits))
+        level[at] = place, rows
 
     def linked(node: int, others: np.ndarray) -> np.ndarray:
-        differing = np.bitwise_count(bits[others] ^ bits[node]).sum(axis=1, dtype=np.int64)
-        return (100 + percent) * differing <= (100 - percent) * (size[others] + size[node])
+        hit = np.zeros(len(others), dtype=bool)
+        common = np.minimum(width[others], width[node])
+        fits = 100 * np.minimum(size[others], size[node]) >= percent * np.maximum(size[others], size[node])
+        for at in set(common[fits].tolist()):
+            chosen = np.flatnonzero(fits & (common == at))
+            place, rows = level[at]
+            differing = np.bitwise_count(rows[place[others[chosen]]] ^ rows[place[node]]).sum(axis=1, dtype=np.int64)
+            hit[chosen] = (100 + percent) * differing <= (100 - percent) * (size[others[chosen]] + size[node])
+        return hit
 
     return followed(len(size), linked)
 
@@ -352,9 +366,10 @@ def large_links(docs: DataFrame, sets: DataFrame, least: int, percent: int = SIM
     found = saved(families(sets, least, percent).join(sets.select("set_id", "key", "n_shingles", "doc_id"), "set_id"), "families")
     totals = found.groupBy("family").agg(F.sum("n_shingles").alias("total"))
     members = saved(found.join(totals, "family").withColumnRenamed("doc_id", "of"), "family_members")
-    # Only families read their texts again. The key tells apart rows that repeat an id.
+    # Only families read their texts again. The key tells apart rows that repeat an id; a
+    # set that comes twice is only linked with itself.
     texts = docs.join(small_side(members), F.col("doc_id").eqNullSafe(F.col("of")))
-    texts = with_shingles(texts.select("set_id", "family", "total", "n_shingles", "key", "text")).dropDuplicates(["set_id"])
+    texts = with_shingles(texts.select("set_id", "family", "total", "n_shingles", "key", "text"))
     return scanned(in_blocks(texts, "family", F.ceil(F.col("total") / FAMILY_SHINGLES)), alike_by_shingles, percent)
 
 
