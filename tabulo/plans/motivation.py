@@ -128,15 +128,15 @@ def motivation_report_entries(spark: SparkSession, root: str, cohort: str) -> Da
     return cohort_entries(encoded_responses(spark, root, cohort), cohort)
 
 
-def cohort_entries(df: DataFrame, cohort: str) -> DataFrame:
-    """The report entries of a cohort's encoded responses."""
+def cohort_entries(df: DataFrame, cohort: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The report entries of a cohort's encoded responses, with the ``keep`` columns of the response."""
     freqs = {q: clean(q) for q in REPORT_FREQUENCIES[cohort]}
     pairs = [
         (r, F.col(derived_name(cohort, r)), c, F.col(derived_name(cohort, c)))
         for k, r, c in REPORT_PAIRS
         if k == cohort
     ]
-    return report_entries(df, cohort, freqs, pairs)
+    return report_entries(df, cohort, freqs, pairs, keep)
 
 
 def motivation_survey_report(spark: SparkSession, root: str) -> DataFrame:
