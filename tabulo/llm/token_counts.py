@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,9 @@ from tabulo.llm.common import running_total, saved, table
 # The split pattern that belongs to the byte-level rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The pattern matcher gives up on runs of about a million blanks, so long ones skip it.
+LONG_BLANKS = regex.compile(r"\p{White_Space}{100000,}")
+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 # Lengths are summed in ranges of this many tokens.
@@ -36,6 +40,20 @@ def _encoding(ranks: bytes):
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
 
+def token_count(encoding, text: str | None) -> int:
+    """Tokens of a whole text.
+
+    A long run of blanks is a piece of its own, as the split pattern has it: without its
+    last blank if more text follows, since that one belongs to what comes next.
+    """
+    total = start = 0
+    for run in LONG_BLANKS.finditer(text or ""):
+        end = run.end() - (run.end() < len(text))
+        total += len(encoding.encode_ordinary(text[start : run.start()])) + len(encoding._encode_single_piece(text[run.start() : end]))
+        start = end
+    return total + len(encoding.encode_ordinary((text or "")[start:]))
+
+
 def with_token_count(docs: DataFrame, ranks_path: str, text: str = "text", out: str = "n_tokens") -> DataFrame:
     """Add the number of tokens of each whole text (0 for null and empty texts).
 
@@ -49,7 +67,7 @@ def with_token_count(docs: DataFrame, ranks_path: str, text: str = "text", out:
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = _encoding(ranks)
         for texts in batches:
-            yield pd.Series([len(encoding.encode_ordinary(t)) if t else 0 for t in texts], dtype="int64")
+            yield pd.Series([token_count(encoding, t) for t in texts], dtype="int64")
 
     return docs.withColumn(out, count(F.col(text)))
 

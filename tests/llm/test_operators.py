@@ -51,6 +51,19 @@ def test_histogram_answers_every_limit(spark, docs):
     assert token_counts.context_limits(token_counts.length_histogram(counted.limit(0))).count() == 0
 
 
+def test_long_runs_of_blanks_count_like_their_pieces():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.RANKS_FILE), "rb") as file:
+        encoding = token_counts._encoding(file.read())
+    for run in (" " * 300_000, "\t" * 300_000, " \n" * 150_000):
+        for text in (f"one{run}two", run, f"{run}two", f"one{run}", f"one{run}. two{run}\u00e9"):
+            assert token_counts.token_count(encoding, text) == len(encoding.encode_ordinary(text))
+    # Too long for the pattern: the run without its last blank, then the blank with its word.
+    blanks = " " * 2_000_000
+    expected = len(encoding.encode_ordinary("one")) + len(encoding._encode_single_piece(blanks[1:])) + len(encoding.encode_ordinary(" two"))
+    assert token_counts.token_count(encoding, f"one{blanks}two") == expected
+    assert token_counts.token_count(encoding, "\t\n" * 1_000_000) > 0
+
+
 def test_mix_meets_its_targets(spark, docs):
     rows = docs.select("doc_id", "source", *[c.alias(n) for n, c in mixing.measures().items()])
     mixed = mixing.mix(rows, ["doc_id"]).collect()
