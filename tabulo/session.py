@@ -35,12 +35,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     local machine is then the whole cluster.
     """
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    set_on_context = context.getCheckpointDir()
+    if not root and set_on_context:
+        # Spark adds a folder with a random name to the one it was given.
+        root = set_on_context.rstrip("/").rpartition("/")[0]
     if not root:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="tabulo-")
-    if not context.getCheckpointDir():
+    if not set_on_context:
         context.setCheckpointDir(root)
     return root.rstrip("/")
 

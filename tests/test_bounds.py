@@ -32,7 +32,7 @@ def test_distinct_respondents_within_error(spark, root):
 
 
 def test_completion_quantiles_are_durations_near_the_exact_rank(spark, root):
-    current = feed.known_current_answers(spark, root)
+    current = feed.known_current_answers(spark, root, columns=("answered_at",))
     per = current.groupBy("response_id").agg(
         F.max("form_id").alias("form_id"),
         ((F.unix_micros(F.max("answered_at")) - F.unix_micros(F.min("answered_at"))) / 1e6).alias("d"),
