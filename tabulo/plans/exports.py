@@ -3,13 +3,17 @@
 A file's form kind comes from the form catalogue; its codebook is turned into
 one header -> alias map per form kind (a few dozen entries, joined on the form
 kind), so aliases, positions and the wide layout are all computed inside each
-file's row with no shuffle. Files whose trimmed headers collide cannot be
-loaded unambiguously: they are left out of the loads and listed, with the
-colliding headers, in a rejected-files table written next to the output.
+file's row with no shuffle. A load parses every file once and writes the result;
+everything else reads that. Files whose trimmed headers collide cannot be loaded
+unambiguously: their load fails while the others go on. They are logged and listed,
+with the colliding headers, in a rejected-files table written next to the output, and
+``require_all_loaded`` turns them into an error for callers that need every file.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +28,15 @@ from tabulo.sources.tables import ANSWER_COLUMNS, GENERAL, GENERAL_ANSWER_COLUMN
 CELL_COLUMNS = ("file_id", "form_id", "record_no", "position", "header", "alias", "value")
 TIMESTAMP_HEADER = "Timestamp"
 
+# Refused files that a message names one by one.
+NAMED_FILES = 20
+
+log = logging.getLogger(__name__)
+
+
+class CollidingHeaders(ValueError):
+    """Files could not be loaded because several of their columns have the same trimmed header."""
+
 
 def codebook_maps(questions: DataFrame) -> DataFrame:
     """(form_kind, aliases): each kind's trimmed question header -> alias map."""
@@ -32,25 +45,52 @@ def codebook_maps(questions: DataFrame) -> DataFrame:
 
 
 def parsed_exports(files: DataFrame, forms: DataFrame, questions: DataFrame) -> DataFrame:
-    """Parsed files with their form kind and codebook map."""
-    parsed = parse_files(files.select("file_id", "form_id", "content"))
+    """Parsed files with their form kind and codebook map, written once and read back."""
     kinds = forms.select("form_id", "form_kind")
-    return parsed.join(kinds, "form_id", "left").join(codebook_maps(questions), "form_kind", "left")
+    return parsed_once(parse_files(files).join(kinds, "form_id", "left"), questions)
+
+
+def parsed_once(parsed: DataFrame, questions: DataFrame) -> DataFrame:
+    """Write parsed files of a known ``form_kind``, with its codebook map, so no later step parses them again."""
+    mapped = parsed.join(codebook_maps(questions), "form_kind", "left")
+    return write_and_read(mapped, output_folder(parsed.sparkSession, "parsed_exports"))
 
 
 def load_cells(files: DataFrame, forms: DataFrame, questions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(long cell table, rejected files): one row per file, record and column."""
-    parsed = parsed_exports(files, forms, questions)
+    return split_cells(parsed_exports(files.select("file_id", "form_id", "content"), forms, questions))
+
+
+def split_cells(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cells of the files that can be loaded, and the files that cannot, which are logged."""
     good = parsed.where(~F.col("collides"))
     cells = cell_table(good, "aliases", keep=["file_id", "form_id"]).select(*CELL_COLUMNS)
     return cells, rejected_files(parsed)
 
 
 def rejected_files(parsed: DataFrame) -> DataFrame:
-    """Files whose trimmed headers collide, naming the colliding headers."""
+    """Files whose trimmed headers collide, naming the colliding headers; they are logged, too."""
     bad = parsed.where(F.col("collides"))
     dup = F.filter(F.array_distinct("headers"), lambda h: F.size(F.filter("headers", lambda o: o == h)) > 1)
-    return bad.select("file_id", "form_id", dup.alias("colliding_headers"))
+    rejected = bad.select("file_id", "form_id", dup.alias("colliding_headers"))
+    message = refusal(rejected)
+    if message:
+        log.warning(message)
+    return rejected
+
+
+def refusal(rejected: DataFrame) -> str | None:
+    """What to tell the caller about refused files: how many, and the headers of the first ones."""
+    first = rejected.orderBy("file_id").limit(NAMED_FILES).collect()
+    named = "; ".join(f"{r.file_id}: {', '.join(map(repr, r.colliding_headers))}" for r in first)
+    return f"{rejected.count()} files not loaded, as their headers collide: {named}" if first else None
+
+
+def require_all_loaded(rejected: DataFrame) -> None:
+    """Raise ``CollidingHeaders``, naming the headers, if a load refused any file."""
+    message = refusal(rejected)
+    if message:
+        raise CollidingHeaders(message)
 
 
 def export_files_load(spark: SparkSession, root: str) -> DataFrame:
@@ -62,8 +102,13 @@ def export_files_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_header_trim(spark: SparkSession, root: str) -> DataFrame:
-    """Every export file's headers as written and trimmed, and whether they collide in the file."""
-    parsed = parse_files(table(spark, root, "export_files").select("file_id", "content"))
+    """Every export file's headers as written and trimmed, and whether they collide in the file.
+
+    The headers come from a load of the files, which fails for those whose headers collide.
+    """
+    files = table(spark, root, "export_files").select("file_id", "form_id", "content")
+    parsed = parsed_exports(files, table(spark, root, "forms"), table(spark, root, "questions"))
+    rejected_files(parsed)
     return header_table(parsed).select("file_id", "position", "raw_header", "header", "collides")
 
 
@@ -113,11 +158,11 @@ def export_rejected_files(spark: SparkSession, root: str) -> DataFrame:
 
     The cells of all other files are loaded and written, as ``export_files_load`` does.
     """
-    files = table(spark, root, "edited_exports")
-    cells, _ = load_cells(files, table(spark, root, "forms"), table(spark, root, "questions"))
-    cells.write.parquet(output_folder(spark, "edited_export_cells"))
     keys = ["file_id", "form_id", "file_name"]
-    headers = header_table(parse_files(files.select(*keys, "content")), keys).where("collides")
+    files = table(spark, root, "edited_exports").select(*keys, "content")
+    parsed = parsed_exports(files, table(spark, root, "forms"), table(spark, root, "questions"))
+    split_cells(parsed)[0].write.parquet(output_folder(spark, "edited_export_cells"))
+    headers = header_table(parsed, keys).where("collides")
     positions = F.array_sort(F.collect_list("position")).alias("positions")
     return headers.groupBy(*keys, "header").agg(positions)
 
@@ -132,7 +177,7 @@ def csv_survey_report(general: DataFrame, research: DataFrame, questions: DataFr
     entries = []
     for cohort, files in ((GENERAL, general), (RESEARCH, research)):
         named = files.select(F.col("file_name").alias("file_id"), F.lit(None).cast("long").alias("form_id"), "content")
-        parsed = parse_files(named).withColumn("form_kind", F.lit(cohort)).join(codebook_maps(questions), "form_kind", "left")
+        parsed = parsed_once(parse_files(named).withColumn("form_kind", F.lit(cohort)), questions)
         rejected_files(parsed).drop("form_id").write.parquet(f"{folder}/rejected/cohort={cohort}")
         wide = general_wide(parsed.where(~F.col("collides")), ANSWER_COLUMNS[cohort])
         entries.append(cohort_entries(encode_cohort(wide, scale_labels, cohort), cohort))
@@ -141,8 +186,9 @@ def csv_survey_report(general: DataFrame, research: DataFrame, questions: DataFr
 
 def export_to_general_wide(spark: SparkSession, root: str) -> DataFrame:
     """The general forms' CSV exports as a wide response table, one column per alias; written."""
-    parsed = parsed_exports(table(spark, root, "export_files"), table(spark, root, "forms"), table(spark, root, "questions"))
-    general = parsed.where(F.col("form_kind") == GENERAL)
+    forms = table(spark, root, "forms").where(F.col("form_kind") == GENERAL)
+    files = table(spark, root, "export_files").select("file_id", "form_id", "content").join(forms.select("form_id"), "form_id", "left_semi")
+    general = parsed_exports(files, forms, table(spark, root, "questions"))
     folder = output_folder(spark, "export_general_wide")
     rejected_files(general).write.parquet(f"{folder}/rejected")
     return write_and_read(general_wide(general.where(~F.col("collides"))), f"{folder}/wide")

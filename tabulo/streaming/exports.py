@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabulo.plans.exports import CELL_COLUMNS, load_cells
-from tabulo.session import output_folder
+from tabulo.session import job_folder
 from tabulo.sources.tables import table
 from tabulo.streaming.common import batch_folder, read_batches, table_stream
 
@@ -44,10 +44,12 @@ def loaded_cells(spark: SparkSession, target: str) -> DataFrame:
     return read_batches(spark, f"{target}/cells", schema).select(*CELL_COLUMNS)
 
 
-def export_files_incremental_load(spark: SparkSession, root: str) -> DataFrame:
-    """Run the incremental load over the export files present now and return the cell table."""
-    folder = output_folder(spark, "export_files_incremental")
-    files = table_stream(spark, root, "export_files", max_files=1)
+def export_files_incremental_load(
+    spark: SparkSession, root: str, folder: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Load the export files that arrived since the last call and return the whole cell table."""
+    folder = folder or job_folder(spark, "export_files_incremental_load", root)
+    files = table_stream(spark, root, "export_files", files_per_batch)
     query = start_export_load(
         spark, files, table(spark, root, "forms"), table(spark, root, "questions"),
         f"{folder}/table", f"{folder}/checkpoint",

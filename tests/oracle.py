@@ -16,6 +16,9 @@ JOB_MODULES = (
     "tabulo.plans.submissions",
     "tabulo.plans.analysis",
     "tabulo.plans.exports",
+    "tabulo.plans.followup",
+    "tabulo.plans.depth",
+    "tabulo.streaming.reminders",
     "tabulo.streaming.answers",
     "tabulo.streaming.exports",
 )

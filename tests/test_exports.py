@@ -9,7 +9,7 @@ import os
 import pytest
 
 from tabulo.functions.text import MISSING_TOKENS, clean
-from tabulo.plans.exports import csv_survey_report, general_wide, parsed_exports
+from tabulo.plans.exports import CollidingHeaders, csv_survey_report, general_wide, load_cells, parsed_exports, require_all_loaded
 from tabulo.sources.csv_text import cell_table, header_table, parse_files, read_csv_files
 
 # Made-up export files for the test: byte-order mark, CRLF, quotes, commas and
@@ -109,3 +109,18 @@ def test_report_from_csv_files_on_disk(spark, data_dir, tmp_path):
     assert got["frequency", "in_lab", "Sim", None] == (1, 50.0) and got["frequency", "in_lab", None, None] == (1, 50.0)
     assert got["crosstab", "in_lab", "1", "5"] == (1, 100.0)
     assert got["frequency", "may_switch", None, None] == (2, 100.0) and len(got) == 7
+
+
+def test_a_file_with_colliding_headers_fails_and_the_others_load(spark, caplog):
+    files = spark.createDataFrame(FILES, "file_id long, content string").selectExpr("file_id", "100L AS form_id", "content")
+    forms = spark.createDataFrame([(100, "general")], "form_id long, form_kind string")
+    questions = spark.createDataFrame([("general", "a", "A")], "form_kind string, alias string, header string")
+    cells, rejected = load_cells(files, forms, questions)
+    assert {r.file_id for r in cells.collect()} == {1, 2}
+    assert [(r.file_id, r.colliding_headers) for r in rejected.collect()] == [(3, ["q"])]
+    assert "3: 'q'" in caplog.text
+    with pytest.raises(CollidingHeaders, match="1 files not loaded, as their headers collide: 3: 'q'"):
+        require_all_loaded(rejected)
+    require_all_loaded(rejected.limit(0))
+    # The files are parsed once: what comes after reads the parsed table.
+    assert "regexp_extract_all" not in cells._jdf.queryExecution().toString()
