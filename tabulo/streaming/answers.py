@@ -4,8 +4,8 @@
   revision and cleaned answer; every change emits -1 for the old value and +1
   for the new one, and each micro-batch folds those deltas into the small
   per-form frequency table.
-* Hourly counts: every micro-batch publishes the windows that it changes, so rows
-  may arrive in any order.
+* Hourly counts: every micro-batch publishes the windows that have become final by the
+  arrival times of the feed; rows in another order correct them.
 * Late quarantine: rows received more than a day after they were answered go
   to a quarantine table, the rest to the main table.
 * Current answers: every micro-batch is merged into the table of current answers.
@@ -176,43 +176,66 @@ WINDOW_SCHEMA = (
 def start_hourly_counts(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True):
     """Start the hourly window counts.
 
-    Each batch stores its new counted rows by day and publishes the windows that they
-    change, counted over all stored rows; a later version of a window replaces earlier ones.
+    Each batch stores its new counted rows by day. It publishes the windows that no row can
+    change any more, a day after their end by the newest arrival. Rows that come out of order
+    give a window a new version, which replaces earlier ones.
     """
-    counted = counted_for_hourly_window(stream).select(*COUNTED_COLUMNS)
+    counted = counted_for_hourly_window(stream).select(*COUNTED_COLUMNS, "received_at")
 
     def count(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stored = read_batches(spark, f"{target}/rows", COUNTED_SCHEMA, before=batch_id)
-        batch = batch.withColumn("answered_day", F.to_date("answered_at"))
+        clocks = read_batches(spark, f"{target}/clock", CLOCK_SCHEMA, before=batch_id).select("clock")
+        before = clocks.agg(F.max("clock")).first()[0] or 0
+        newest = batch.agg(F.max(F.unix_micros("received_at"))).first()[0] or 0
+        clock = max(before, newest)
+        spark.range(1).select(F.lit(clock).alias("clock")).write.mode("overwrite").parquet(batch_folder(f"{target}/clock", batch_id))
+        batch = batch.select(*COUNTED_COLUMNS, F.to_date("answered_at").alias("answered_day"))
         new = not_stored(batch, stored, "answered_day")
         new.write.mode("overwrite").partitionBy("answered_day").parquet(batch_folder(f"{target}/rows", batch_id))
         new = spark.read.schema(COUNTED_SCHEMA).parquet(batch_folder(f"{target}/rows", batch_id))
         days = [r[0] for r in new.select("answered_day").distinct().collect()]
-        hour = F.date_trunc("hour", "answered_at").alias("_hour")
-        changed = new.select("form_id", hour).distinct()
+        changed = new.select("form_id", F.date_trunc("hour", "answered_at").alias("window_start")).distinct()
+        # Stored windows that have become final since the last batch lie in a few days as well.
+        late = LATE_HOURS * MICROS_PER_HOUR
+        since = F.to_date(F.timestamp_micros(F.lit(before - late - MICROS_PER_HOUR)))
+        until = F.to_date(F.timestamp_micros(F.lit(clock - late)))
         rows = read_batches(spark, f"{target}/rows", COUNTED_SCHEMA, before=batch_id + 1)
-        rows = rows.where(F.col("answered_day").isin(days)).select("*", hour)
-        windows = hourly_counts(rows.join(changed, ["form_id", "_hour"], "left_semi"))
-        windows.withColumn("version", F.lit(batch_id)).write.mode("overwrite").parquet(
-            batch_folder(f"{target}/windows", batch_id)
+        rows = rows.where(F.col("answered_day").isin(days) | F.col("answered_day").between(since, until))
+        end = F.unix_micros("window_end") + late
+        final = hourly_counts(rows).where(end < clock)
+        due = final.where(end >= before).unionByName(
+            final.where(end < before).join(changed, ["form_id", "window_start"], "left_semi")
         )
+        due.withColumn("version", F.lit(batch_id)).write.mode("overwrite").parquet(batch_folder(f"{target}/windows", batch_id))
 
     return _start(counted, count, checkpoint, available_now)
 
 
+CLOCK_SCHEMA = "clock bigint"
+
+
 def published_windows(spark: SparkSession, target: str) -> DataFrame:
-    """The latest version of every hourly window."""
+    """The latest version of every final hourly window."""
     windows = read_batches(spark, f"{target}/windows", WINDOW_SCHEMA)
     latest = F.max_by(F.struct("window_end", "answers", "responses"), "version").alias("w")
     return windows.groupBy("form_id", "window_start").agg(latest).select("form_id", "window_start", "w.*")
 
 
+def all_windows(spark: SparkSession, target: str) -> DataFrame:
+    """The published windows and, as if the feed ended here, those that could still change."""
+    published = published_windows(spark, target)
+    open_ones = hourly_counts(read_batches(spark, f"{target}/rows", COUNTED_SCHEMA)).join(
+        published.select("form_id", "window_start"), ["form_id", "window_start"], "left_anti"
+    )
+    return published.unionByName(open_ones)
+
+
 def answer_stream_hourly_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Hourly answer counts per form from the streamed feed, over all that has arrived."""
     folder = folder or job_folder(spark, "answer_stream_hourly_counts", root)
     start_hourly_counts(table_stream(spark, root, "answers"), folder, f"{folder}/checkpoint").awaitTermination()
-    return published_windows(spark, folder)
+    return all_windows(spark, folder)
 
 
 def late_rows(df: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A response falls silent when a day passes without another answer. Answers may arrive up to
 a day after they were given, so a reminder is certain two days after the last answer, by the
-arrival times of the feed. Each batch publishes the reminders that have become certain. What
-is kept between batches is the answers of forms that can still need a reminder.
+arrival times of the feed. Each batch stores its answers and publishes the reminders that
+have become certain; it looks only at forms that were still open or that it has answers to.
 """
 
 from __future__ import annotations
@@ -66,38 +66,42 @@ def start_reminders(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        known = open_answers(spark, target, before=batch_id)
-        rows = known.unionByName(timely_answers(batch, forms, questions)).distinct().persist()
+        before = stored_answers(spark, target, batch_id).agg(F.max("received_at")).first()[0]
+        new = timely_answers(batch, forms, questions).distinct()
+        new.write.mode("overwrite").parquet(batch_folder(f"{target}/answers", batch_id))
+        answers = stored_answers(spark, target, batch_id + 1)
         # Everything that arrived before the newest row is here.
-        clock = rows.agg(F.max("received_at")).first()[0]
-        certain = reminders(rows, forms, questions).where(F.expr(f"due_at + {SILENCE}") < F.lit(clock))
-        sent = read_batches(spark, f"{target}/reminders", REMINDERS, before=batch_id)
-        new = certain.join(sent.select(*KEY), list(KEY), "left_anti")
-        new.write.mode("overwrite").parquet(batch_folder(f"{target}/reminders", batch_id))
-        over = forms.where(F.expr(f"closed_at + {SILENCE}") < F.lit(clock)).select("form_id")
-        rows.join(over, "form_id", "left_anti").write.mode("overwrite").parquet(batch_folder(f"{target}/open", batch_id))
-        rows.unpersist()
+        clock = answers.agg(F.max("received_at")).first()[0]
+        touched = read_latest(spark, f"{target}/answers", ANSWERS, batch_id + 1).select("form_id").distinct()
+        if before is not None:
+            touched = touched.unionByName(forms.where(F.expr(f"closed_at + {SILENCE}") >= F.lit(before)).select("form_id")).distinct()
+        certain = reminders(answers.join(touched, "form_id", "left_semi"), forms, questions)
+        certain = certain.where(F.expr(f"due_at + {SILENCE}") < F.lit(clock))
+        sent = sent_reminders(spark, target, batch_id).select(*KEY)
+        certain.join(sent, list(KEY), "left_anti").write.mode("overwrite").parquet(batch_folder(f"{target}/reminders", batch_id))
 
     writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def open_answers(spark: SparkSession, target: str, before: int | None = None) -> DataFrame:
-    """The answers kept after the latest batch: those of forms that can still need a reminder."""
-    return read_latest(spark, f"{target}/open", ANSWERS, before)
+def stored_answers(spark: SparkSession, target: str, before: int | None = None) -> DataFrame:
+    """The timely answers of all batches (those before ``before`` if given); some may be repeated."""
+    return read_batches(spark, f"{target}/answers", ANSWERS, before).select(*ANSWER_COLUMNS)
 
 
-def all_reminders(spark: SparkSession, forms: DataFrame, questions: DataFrame, target: str) -> DataFrame:
-    """The published reminders, and those that follow if no further answer arrives."""
-    sent = read_batches(spark, f"{target}/reminders", REMINDERS).select(*KEY, "due_at", "missing")
-    ahead = reminders(open_answers(spark, target), forms, questions).join(sent.select(*KEY), list(KEY), "left_anti")
-    return sent.unionByName(ahead)
+def sent_reminders(spark: SparkSession, target: str, before: int | None = None) -> DataFrame:
+    """The reminders published so far."""
+    return read_batches(spark, f"{target}/reminders", REMINDERS, before).select(*KEY, "due_at", "missing")
 
 
 def unfinished_response_reminders(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Run the reminders over the answers present now; a later call goes on from there."""
+    """All reminders for the answers present now, if no further one arrives; a later call goes on from there.
+
+    Those that are certain already are published on the way. The result rests on all stored
+    answers, so it does not depend on the order in which they came.
+    """
     folder = folder or job_folder(spark, "unfinished_response_reminders", root)
     forms, questions = table(spark, root, "forms"), table(spark, root, "questions")
     start_reminders(table_stream(spark, root, "answers"), forms, questions, f"{folder}/table", f"{folder}/checkpoint").awaitTermination()
-    return all_reminders(spark, forms, questions, f"{folder}/table")
+    return reminders(stored_answers(spark, f"{folder}/table"), forms, questions)

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from tabulo.plans.exports import load_cells
 from tabulo.plans.feed import feed_question_frequency
+from tabulo.session import checkpoint_root, job_folder
 from tabulo.sources.tables import table
 from tabulo.operators.current import current_answers
 from tabulo.streaming.answers import (
     QUARANTINE_SCHEMA,
+    all_windows,
     answers_current_upsert,
     counted_for_hourly_window,
     current_frequency,
@@ -28,6 +30,7 @@ from tabulo.streaming.answers import (
 )
 from tabulo.streaming.common import read_batches
 from tabulo.streaming.exports import loaded_cells, start_export_load
+from tabulo.streaming.reminders import sent_reminders, start_reminders
 
 
 def as_set(df):
@@ -118,7 +121,45 @@ def test_hourly_windows_follow_rows_in_any_order_across_restarts(spark, data_dir
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
         start_hourly_counts(stream, f"{work}/w", f"{work}/ck").awaitTermination()
     answers = table(spark, root, "answers").dropDuplicates(["response_id", "question_id", "revision"])
-    assert as_set(published_windows(spark, f"{work}/w")) == as_set(hourly_counts(counted_for_hourly_window(answers)))
+    expected = hourly_counts(counted_for_hourly_window(answers))
+    assert as_set(all_windows(spark, f"{work}/w")) == as_set(expected)
+    # Only windows that ended a day before the newest arrival are published.
+    newest = answers.agg(F.max("received_at")).first()[0]
+    final = expected.where(F.expr("window_end + INTERVAL 24 HOURS") < F.lit(newest))
+    assert as_set(published_windows(spark, f"{work}/w")) == as_set(final)
+
+
+def test_reminders_come_once_and_only_when_certain(spark):
+    # Made-up answers to a form with three questions, in the order of their arrival.
+    forms = spark.createDataFrame([(1, "k", "2025-02-01 00:00:00")], "form_id long, form_kind string, closed_at string")
+    forms = forms.withColumn("closed_at", F.to_timestamp("closed_at"))
+    questions = spark.createDataFrame([(q, "k") for q in (11, 12, 13)], "question_id long, form_kind string")
+    work, source = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="src-")
+    arrivals = [
+        [(7, 11, "01-01 10:00", "01-01 10:00"), (8, 11, "01-01 10:00", "01-01 10:00"), (9, 11, "01-01 10:00", "01-01 10:00")],
+        # 8 goes on exactly a day later, and this arrives a day late; 9 goes on too late.
+        [(8, 12, "01-02 10:00", "01-03 10:00"), (9, 12, "01-02 10:01", "01-03 10:00"), (9, 12, "01-02 10:01", "01-03 10:00")],
+        [(9, 13, "01-03 09:00", "01-03 10:01"), (5, 99, "01-03 09:00", "01-03 10:01"), (7, 12, "01-01 11:00", "01-03 10:01")],
+        [(6, 11, "01-31 12:00", "01-31 12:00")],
+    ]
+    seen = []
+    for i, rows in enumerate(arrivals):
+        rows = [(r, 1, q, f"2025-{a}:00", f"2025-{b}:00") for r, q, a, b in rows]
+        df = spark.createDataFrame(rows, "response_id long, form_id long, question_id long, answered_at string, received_at string")
+        df = df.withColumns({c: F.to_timestamp(c) for c in ("answered_at", "received_at")})
+        write_part(df, source, f"part-{i}.parquet")
+        start_reminders(spark.readStream.schema(df.schema).parquet(source), forms, questions, f"{work}/t", f"{work}/c").awaitTermination()
+        sent = sent_reminders(spark, f"{work}/t").orderBy("response_id", "last_answered_at").collect()
+        seen.append([(r.response_id, f"{r.last_answered_at:%m-%d %H:%M}", r.missing) for r in sent])
+    first = [(7, "01-01 10:00", 2), (9, "01-01 10:00", 2)]
+    assert seen == [[], [], first, [first[0], (8, "01-02 10:00", 1), first[1]]]
+
+
+def test_lasting_folders_do_not_move_when_the_folder_is_set_on_the_context_only(spark):
+    given = spark.sparkContext.getCheckpointDir()
+    assert job_folder(spark, "job", "source") == job_folder(spark, "job", "source")
+    if given and not spark.conf.get("spark.checkpoint.dir", None):
+        assert checkpoint_root(spark) == given.rpartition("/")[0]
 
 
 def test_jobs_go_on_where_they_stopped(spark, data_dir):
