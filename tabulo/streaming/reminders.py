@@ -101,7 +101,7 @@ def unfinished_response_reminders(spark: SparkSession, root: str, folder: str |
     Those that are certain already are published on the way. The result rests on all stored
     answers, so it does not depend on the order in which they came.
     """
-    folder = folder or job_folder(spark, "unfinished_response_reminders", root)
+    folder = folder or job_folder(spark, "response_reminders", root)
     forms, questions = table(spark, root, "forms"), table(spark, root, "questions")
     start_reminders(table_stream(spark, root, "answers"), forms, questions, f"{folder}/table", f"{folder}/checkpoint").awaitTermination()
     return reminders(stored_answers(spark, f"{folder}/table"), forms, questions)
