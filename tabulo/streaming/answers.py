@@ -1,14 +1,13 @@
 """Streaming jobs over the answer feed.
 
-* Current frequency tables: a per-(response, question) state keeps the current
-  revision and cleaned answer; every change emits -1 for the old value and +1
-  for the new one, and each micro-batch folds those deltas into the small
-  per-form frequency table.
+* Current frequency tables: every micro-batch is merged into the stored current answers,
+  and the counts follow the difference.
 * Hourly counts: every micro-batch publishes the windows that have become final by the
   arrival times of the feed; rows in another order correct them.
 * Late quarantine: rows received more than a day after they were answered go
   to a quarantine table, the rest to the main table.
-* Current answers: every micro-batch is merged into the table of current answers.
+* Current answers: every micro-batch is merged into the table of current answers, of which
+  only the parts it touches are rewritten.
 
 Repeated deliveries are found by comparing a batch with the stored rows of the days it
 touches, so no row is dropped for coming late, and no state grows with the feed. The
@@ -18,84 +17,69 @@ are called again.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from functools import reduce
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tabulo.functions.text import clean
 from tabulo.operators.current import merge_current
 from tabulo.operators.shares import with_share
 from tabulo.session import job_folder
 from tabulo.sources.tables import table
-from tabulo.streaming.common import batch_folder, read_batches, read_latest, table_stream
-
-# The state function runs in Python workers; ship this module by value so the
-# workers need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tabulo.streaming.common import batch_folder, read_batches, table_stream
+from tabulo.streaming.parted import PartedTable
 
 FEED_COLUMNS = ("response_id", "form_id", "question_id", "revision", "answer", "answered_at", "received_at")
 FEED_KEY = ["response_id", "question_id", "revision"]
-DELTA_SCHEMA = "form_id bigint, question_id bigint, value string, delta bigint"
-STATE_SCHEMA = "revision int, form_id bigint, value string"
+CURRENT_SCHEMA = "response_id bigint, question_id bigint, revision int, form_id bigint, value string"
+COUNT_KEY = ("form_id", "question_id", "value")
 COUNT_SCHEMA = "form_id bigint, question_id bigint, value string, count bigint"
 LATE_HOURS = 24
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def track_current(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (response, question): keep the highest revision seen and emit frequency deltas on change."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = rows.loc[rows["revision"].idxmax()]
-    old = state.get if state.exists else None
-    if old is not None and int(best["revision"]) <= int(old[0]):
-        return
-    out = []
-    if old is not None:
-        out.append((old[1], key[1], old[2], -1))
-    value = None if pd.isna(best["value"]) else best["value"]
-    out.append((int(best["form_id"]), key[1], value, 1))
-    state.update((int(best["revision"]), int(best["form_id"]), value))
-    yield pd.DataFrame(out, columns=["form_id", "question_id", "value", "delta"])
-
-
 def known_answer_stream(stream: DataFrame, forms: DataFrame, questions: DataFrame) -> DataFrame:
     """Feed rows of known forms and questions (stream-static semi-joins)."""
     stream = stream.join(forms.select("form_id"), "form_id", "left_semi")
     return stream.join(questions.select("question_id"), "question_id", "left_semi")
 
 
+def current_answer_table(target: str) -> PartedTable:
+    return PartedTable(f"{target}/answers", CURRENT_SCHEMA, ("response_id", "question_id"))
+
+
+def count_table(target: str) -> PartedTable:
+    return PartedTable(f"{target}/counts", COUNT_SCHEMA, ("form_id", "question_id"))
+
+
+def add_counts(*tables: DataFrame) -> DataFrame:
+    """The sum of several count tables. Values that no answer has any more stay, with count 0."""
+    return reduce(DataFrame.unionByName, tables).groupBy(*COUNT_KEY).agg(F.sum("count").alias("count"))
+
+
 def start_current_frequency(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True):
-    """Start maintaining the current-answer frequency table of ``stream`` under ``target``."""
-    prepared = stream.select(
-        "response_id", "question_id", "revision", "form_id", clean("answer").alias("value")
-    )
-    deltas = prepared.groupBy("response_id", "question_id").applyInPandasWithState(
-        track_current, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    """Start maintaining the current-answer frequency table of ``stream`` under ``target``.
+
+    Each batch is merged into the stored current answers. What the touched parts held
+    before is taken off the counts, and what they hold now is added.
+    """
+    prepared = stream.select("response_id", "question_id", "revision", "form_id", clean("answer").alias("value"))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        previous = read_latest(session, target, COUNT_SCHEMA, before=batch_id)
-        changes = batch.groupBy("form_id", "question_id", "value").agg(F.sum("delta").alias("count"))
-        merged = previous.select("form_id", "question_id", "value", "count").unionByName(changes)
-        counts = merged.groupBy("form_id", "question_id", "value").agg(F.sum("count").alias("count"))
-        counts = counts.where(F.col("count") != 0).coalesce(max(1, session.sparkContext.defaultParallelism))
-        counts.write.mode("overwrite").parquet(batch_folder(target, batch_id))
-
-    writer = deltas.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+        before, now = current_answer_table(target).merge(batch, batch_id, merge_current)
+        counted = lambda answers, n: answers.select(*COUNT_KEY, F.lit(n).cast("long").alias("count"))
+        changes = add_counts(counted(before, -1), counted(now, 1)).where("count != 0").persist()
+        count_table(target).merge(changes, batch_id, add_counts)
+        changes.unpersist()
+
+    return _start(prepared, fold, checkpoint, available_now)
 
 
 def current_frequency(spark: SparkSession, target: str) -> DataFrame:
     """The frequency table kept by the stream: count and percent per form, question and value."""
-    counts = read_latest(spark, target, COUNT_SCHEMA).select("form_id", "question_id", "value", "count")
-    return with_share(counts, ["form_id", "question_id"]).select("form_id", "question_id", "value", "count", "percent")
+    counts = count_table(target).read(spark).where("count > 0")
+    return with_share(counts, ["form_id", "question_id"]).select(*COUNT_KEY, "count", "percent")
 
 
 def answer_stream_current_frequency(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -104,28 +88,26 @@ def answer_stream_current_frequency(spark: SparkSession, root: str, folder: str
     stream = known_answer_stream(
         table_stream(spark, root, "answers"), table(spark, root, "forms"), table(spark, root, "questions")
     )
-    query = start_current_frequency(stream, f"{folder}/counts", f"{folder}/checkpoint")
+    query = start_current_frequency(stream, f"{folder}/frequency", f"{folder}/frequency_checkpoint")
     query.awaitTermination()
-    return current_frequency(spark, f"{folder}/counts")
+    return current_frequency(spark, f"{folder}/frequency")
 
 
-def start_current_answers(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True):
-    """Start merging the feed into versions of the current-answer table under ``target``."""
-    schema = stream.schema
+def start_current_answers(stream: DataFrame, current: PartedTable, checkpoint: str, available_now: bool = True):
+    """Start merging the feed into the table of current answers."""
+    return _start(stream, lambda batch, batch_id: current.merge(batch, batch_id, merge_current), checkpoint, available_now)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        current = read_latest(batch.sparkSession, target, schema, before=batch_id).select(*batch.columns)
-        merge_current(current, batch).write.mode("overwrite").parquet(batch_folder(target, batch_id))
 
-    return _start(stream, merge, checkpoint, available_now)
+def answers_current_upsert(spark: SparkSession, root: str, folder: str | None = None, parts: int = 16) -> DataFrame:
+    """The current-answer table, the latest revision per (response, question), with what has arrived merged in.
 
-
-def answers_current_upsert(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """The current-answer table, the latest revision per (response, question), with what has arrived merged in."""
+    ``parts`` is fixed when the table is first made; a large feed needs more.
+    """
     folder = folder or job_folder(spark, "answers_current_upsert", root)
     stream = table_stream(spark, root, "answers").select(*FEED_COLUMNS)
-    start_current_answers(stream, f"{folder}/table", f"{folder}/checkpoint").awaitTermination()
-    return read_latest(spark, f"{folder}/table", stream.schema)
+    current = PartedTable(f"{folder}/current", stream.schema, ("response_id", "question_id"), parts)
+    start_current_answers(stream, current, f"{folder}/current_checkpoint").awaitTermination()
+    return current.read(spark)
 
 
 def _start(stream: DataFrame, write, checkpoint: str, available_now: bool):

@@ -13,7 +13,7 @@ from tabulo.plans.exports import load_cells
 from tabulo.plans.feed import feed_question_frequency
 from tabulo.session import checkpoint_root, job_folder
 from tabulo.sources.tables import table
-from tabulo.operators.current import current_answers
+from tabulo.operators.current import current_answers, merge_current
 from tabulo.streaming.answers import (
     QUARANTINE_SCHEMA,
     all_windows,
@@ -30,6 +30,7 @@ from tabulo.streaming.answers import (
 )
 from tabulo.streaming.common import read_batches
 from tabulo.streaming.exports import loaded_cells, start_export_load
+from tabulo.streaming.parted import PartedTable
 from tabulo.streaming.reminders import sent_reminders, start_reminders
 
 
@@ -94,6 +95,23 @@ def test_current_frequency_stream_equals_batch(spark, data_dir):
     assert as_set(current_frequency(spark, f"{work}/counts")) == as_set(feed_question_frequency(spark, root))
 
 
+def test_a_batch_rewrites_only_the_parts_it_touches(spark):
+    # Made-up answers; a batch that is run again after later ones failed gives the same table.
+    schema = "response_id long, question_id long, revision int, answer string"
+    current = PartedTable(tempfile.mkdtemp(prefix="out-"), schema, ("response_id", "question_id"), parts=8)
+    first = spark.createDataFrame([(r, q, 0, "a") for r in range(40) for q in (1, 2)] + [(None, 1, 0, None)], schema)
+    current.merge(first, 0, merge_current)
+    assert set(current.versions(spark).values()) == {0}
+    small = spark.createDataFrame([(7, 1, 1, "b"), (7, 1, 1, "b"), (7, 1, 0, "a")], schema)
+    for _ in range(2):
+        before, now = current.merge(small, 1, merge_current)
+        assert sorted(current.versions(spark).values()) == [0] * 7 + [1]
+        assert before.count() == now.count() < 81
+        assert as_set(current.read(spark)) == as_set(merge_current(first, small))
+    current.merge(small.limit(0), 2, merge_current)
+    assert as_set(current.read(spark)) == as_set(merge_current(first, small))
+
+
 def test_late_quarantine_stream_equals_batch(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     parts, _ = split_feed(spark, root, parts=2)
