@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabulo.llm.common import saved, sheltered, small_side, table, word_count
 
-# Documents that one task sorts within a source, on average.
+# Documents of a slice of a source's keys, at most on average; very large sources have larger slices.
 SLICE_ROWS = 5_000
 
 # A source is taken at most this many times over.
@@ -73,6 +73,15 @@ def drawn_key(key: list[str], quality: Column, seed: int) -> Column:
     return -F.log(uniform) / F.greatest(quality, F.lit(1e-6))
 
 
+def key_slice(drawn: Column, rows: Column) -> Column:
+    """The slice of the key range that a document of a source with so many ``rows`` is in.
+
+    Keys are nowhere denser than the largest quality weight, so with weights up to 1
+    slices of equal width are bounded, however low the quality of a source is.
+    """
+    return F.floor(drawn * rows / F.greatest(F.lit(SLICE_ROWS), F.sqrt(rows))).cast("long")
+
+
 def source_plan(rows: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """How each source of ``rows`` (``source``, ``size``, ``drawn``) meets its target.
 
@@ -90,9 +99,8 @@ def source_plan(rows: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFr
 
     rest = F.col("target") - F.col("epochs") * F.col("source_size")
     wanted = targets.select(F.col("source").alias("_s"), "source_no", "_rows", rest.alias("_rest")).where("_rest > 0")
-    # Keys have density near exp(-key), so this splits a source into even slices.
-    slice_no = F.floor((1 - F.exp(-F.col("drawn"))) * F.ceil(F.col("_rows") / SLICE_ROWS)).cast("long")
-    placed = rows.join(small_side(wanted), F.col("source").eqNullSafe(F.col("_s"))).withColumn("_slice", slice_no)
+    placed = rows.join(small_side(wanted), F.col("source").eqNullSafe(F.col("_s")))
+    placed = placed.withColumn("_slice", key_slice(F.col("drawn"), F.col("_rows")))
     slices = placed.groupBy("source_no", "_slice", "_rest").agg(F.sum("size").alias("_sum"), F.max("drawn").alias("_last"))
     lower = Window.partitionBy("source_no").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select(
@@ -123,7 +131,7 @@ def _copies(drawn: str) -> Column:
 def mix(docs: DataFrame, key: list[str], seed: int = 11, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """How often the mix takes each document.
 
-    ``docs`` has ``source``, ``size`` (a whole number), ``quality`` (a positive weight)
+    ``docs`` has ``source``, ``size`` (a whole number), ``quality`` (a weight above 0, up to 1)
     and the columns of ``key``, which tell documents apart; rows that are equal in them
     and in quality are taken alike. Adds ``source_size``, ``target`` and ``copies``, 0 to
     3. A source's taken size misses its target by at most half of what lies at the
