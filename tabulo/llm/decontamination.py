@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulo.llm.common import saved, sheltered, small_side, table
@@ -26,6 +26,9 @@ SCHEMES = ((13, 7, 7), (8, 6, 3), (4, 3, 2), (1, 1, 1))
 # Up to this many item fingerprints are sent to the tasks that read documents (8 MB).
 MOST_SENT = 1_000_000
 
+# Lists of texts up to this size in all are sent to every executor.
+MOST_BYTES = 32 << 20
+
 # The columns that tell what a document shares with the benchmark.
 FOUND = ("n_words", "n_hit", "items", "contaminated")
 
@@ -69,31 +72,33 @@ def scheme_for(count: int) -> int | None:
     return next((i for i, (shortest, _, _) in enumerate(SCHEMES) if count >= shortest), None)
 
 
-def shared_spans(text: str, item: str) -> list[tuple[int, int]]:
-    """Where a document holds passages of an item: word ranges [from, to), apart and in order."""
-    words, other = words_of(text), words_of(item)
-    size = min(WINDOW_WORDS, len(other))
-    if not size:
-        return []
-    windows = set(zip(*(other[i:] for i in range(size))))
-    spans: list[tuple[int, int]] = []
-    for at, window in enumerate(zip(*(words[i:] for i in range(size)))):
-        if window in windows:
-            if spans and at <= spans[-1][1]:
-                spans[-1] = (spans[-1][0], at + size)
-            else:
-                spans.append((at, at + size))
-    return spans
-
-
-def _covered(spans: Column) -> Column:
-    """Number of words in a union of ranges."""
-    start = F.struct(F.lit(0).alias("to"), F.lit(0).cast("long").alias("words"))
-    step = lambda done, s: F.struct(
-        F.greatest(done["to"], s["to"]).alias("to"),
-        (done["words"] + F.greatest(F.lit(0), s["to"] - F.greatest(done["to"], s["from"]))).alias("words"),
-    )
-    return F.aggregate(F.array_sort(F.array_distinct(F.flatten(spans))), start, step, lambda done: done["words"])
+def shared_passages(text: str, names: list[str | None], items: list[str]) -> tuple[int, list[str]]:
+    """How many words of a document lie in passages of some item, and the sorted names of these items.
+
+    The document is read once for each length of window, at most WINDOW_WORDS times,
+    however many items it is compared with.
+    """
+    known: dict[int, dict[tuple[bytes, ...], set[str | None]]] = {}
+    for name, item in zip(names, items):
+        other = words_of(item)
+        size = min(WINDOW_WORDS, len(other))
+        for window in zip(*(other[i:] for i in range(size))):
+            known.setdefault(size, {}).setdefault(window, set()).add(name)
+    words, found = words_of(text), set()
+    edges = np.zeros(len(words) + 1, dtype=np.int64)
+    for size, windows in known.items():
+        for at, window in enumerate(zip(*(words[i:] for i in range(size)))):
+            if window in windows:
+                found |= windows[window]
+                edges[at] += 1
+                edges[at + size] -= 1
+    return int((np.cumsum(edges) > 0).sum()), sorted(found - {None})
+
+
+def _sent_if_small(df: DataFrame, texts: str) -> DataFrame:
+    """Mark a saved table for broadcast if its rows, each with a list of ``texts``, are small in all."""
+    size = F.octet_length(F.array_join(texts, "")) + 50 * (F.size(texts) + 1)
+    return F.broadcast(df) if (df.agg(F.sum(size)).first()[0] or 0) <= MOST_BYTES else df
 
 
 def with_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -139,19 +144,19 @@ def _compared(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     met = read.select("_row", F.explode("_seen.prints").alias("_print")).join(small_side(marks), "_print")
     met = saved(met.select("_row", "_item").distinct(), "benchmark_meetings")
 
-    @F.pandas_udf("array<struct<from:int,to:int>>")
-    def spans(texts: pd.Series, others: pd.Series) -> pd.Series:
-        return pd.Series([[{"from": a, "to": b} for a, b in shared_spans(t, o)] for t, o in zip(texts, others)])
-
-    pairs = read.select("_row", "text").join(small_side(met), "_row")
-    pairs = pairs.join(items.select("_item", "item_id", F.col("text").alias("_other")), "_item")
-    pairs = pairs.select("_row", "item_id", spans("text", "_other").alias("_spans")).where(F.size("_spans") > 0)
-    hits = pairs.groupBy("_row").agg(
-        _covered(F.collect_list("_spans")).alias("n_hit"),
-        F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"),
-    )
-    hits = saved(hits, "benchmark_hits")
-    judged = read.join(small_side(hits, 100_000), "_row", "left")
+    @F.pandas_udf("n_hit long, items array<string>")
+    def shared(texts: pd.Series, names: pd.Series, others: pd.Series) -> pd.DataFrame:
+        found = [shared_passages(*row) for row in zip(texts, names, others)]
+        return pd.DataFrame(found, columns=["n_hit", "items"])
+
+    # The items of a document come together first, so its text is neither repeated nor read for each.
+    other = items.select("_item", F.struct(F.col("item_id").cast("string").alias("name"), "text").alias("_other"))
+    others = met.join(other, "_item").groupBy("_row").agg(F.collect_list("_other").alias("_others"))
+    others = saved(others.select("_row", "_others.name", F.col("_others.text").alias("others")), "benchmark_passages")
+    pairs = read.select("_row", "text").join(_sent_if_small(others, "others"), "_row")
+    hits = pairs.select("_row", shared("text", "name", "others").alias("_hits")).select("_row", "_hits.*")
+    hits = saved(hits.where("n_hit > 0"), "benchmark_hits")
+    judged = read.join(_sent_if_small(hits, "items"), "_row", "left")
     judged = judged.withColumns(
         {
             "n_words": F.col("_seen.n_words"),

@@ -5,11 +5,13 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import itertools
 import os
 import random
 import tempfile
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +88,13 @@ def test_mix_meets_its_targets(spark, docs):
     assert sorted(map(str, mixed)) == sorted(map(str, again))
 
 
+def test_key_slices_stay_small_at_low_quality(spark):
+    for quality in (0.1, 1.0):
+        keys = spark.range(60_000).select(mixing.drawn_key(["id"], F.lit(quality), 11).alias("drawn"))
+        sizes = keys.groupBy(mixing.key_slice(F.col("drawn"), F.lit(60_000))).count()
+        assert sizes.agg(F.max("count")).first()[0] < 1.1 * mixing.SLICE_ROWS
+
+
 def test_mixed_corpus_repeats_whole_documents(spark, docs):
     rows = docs.withColumns({"copies": F.lit(9), "drawn": F.lit("x"), "_s": F.lit(None).cast("int")})
     sizes = rows.select("doc_id", "source", *[c.alias(n) for n, c in mixing.measures().items()])
@@ -219,15 +228,19 @@ def test_close_pairs_at_every_distance(spark):
     assert len(found) == len(set(found)) and set(found) == expected
 
 
-def test_contamination_equals_brute_force(spark, docs):
+@pytest.mark.parametrize("sent", [True, False])
+def test_contamination_equals_brute_force(spark, docs, monkeypatch, sent):
+    if not sent:
+        monkeypatch.setattr(decontamination, "MOST_SENT", 0)
+        monkeypatch.setattr(decontamination, "MOST_BYTES", -1)
     texts = {r.doc_id: r.text for r in docs.collect() if r.doc_id is not None}
     piece = lambda i, a, b: " ".join(texts[i].split()[a:b])
-    items = [(1, piece(40, 3, 18)), (2, piece(41, 0, 12)), (3, piece(42, 5, 10)), (10, piece(40, 6, 19).upper()), (11, None), (12, "?!")]
+    items = [(1, piece(40, 3, 18)), (2, piece(41, 0, 12)), (3, piece(42, 5, 10)), (10, piece(40, 6, 19).upper()), (11, None), (12, "?!"), (13, piece(43, 0, 1)), (13, piece(44, 2, 30)), (None, piece(45, 2, 30))]
     windows = defaultdict(set)
     for item, text in items:
         words = decontamination.words_of(text)
         for i in range(len(words) - min(13, len(words)) + 1 if words else 0):
-            windows[tuple(words[i : i + 13])].add(str(item))
+            windows[tuple(words[i : i + 13])] |= {str(item)} if item else set()
     found = decontamination.with_contamination(docs, spark.createDataFrame(items, "item_id long, text string"))
     for r in found.collect():
         words, hit, ids = decontamination.words_of(r.text), set(), set()
@@ -252,6 +265,23 @@ def test_shards_are_exact_and_hold_every_row(spark, docs):
     assert sharding.shuffle_to_shards(docs.limit(0), 7).count() == 0
 
 
+def test_rows_sent_follow_a_uniform_shuffle():
+    for sizes, shards in (([5, 0, 17, 1, 30], 7), ([3], 4), ([0, 0], 2), ([900_000_000] * 3, 5)):
+        ends = np.cumsum(sizes)
+        matrix = np.array([sharding.rows_sent(ends, i, shards, 3) for i in range(len(sizes))])
+        assert matrix.min() >= 0 and list(matrix.sum(axis=1)) == sizes
+        assert np.ptp(matrix.sum(axis=0)) <= 1
+    # Two files of two rows and one of one row; every way to fill two shards of 3 and 2 places is as likely.
+    ways = Counter(
+        tuple(sum(owner[i] == f for i in places) for f in range(3))
+        for owner in [(0, 0, 1, 1, 2)]
+        for places in itertools.combinations(range(5), 3)
+    )
+    drawn = Counter(tuple(sharding.rows_sent(np.array([2, 4, 5]), f, 2, seed)[0] for f in range(3)) for seed in range(4000))
+    assert drawn.keys() == ways.keys()
+    assert all(abs(drawn[w] / 4000 - n / 10) < 0.04 for w, n in ways.items())
+
+
 def test_language_is_learned(spark, docs):
     model = language.fit_language_model(docs.where("doc_id % 4 <> 2"))
     for r in language.with_language(docs, model).where("doc_id % 4 = 2").collect():
