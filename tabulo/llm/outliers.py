@@ -117,26 +117,28 @@ def sums(size: int) -> list[Column]:
 
 
 def estimate(summed: DataFrame, floors: tuple[float, ...], scale: float) -> DataFrame:
-    """Means, Cholesky factor of the covariance and its ``log_det`` from the ``sums`` of each group.
+    """Means, factors of the covariance and its ``log_det`` from the ``sums`` of each group.
 
     The covariance is multiplied by ``scale``, and the squares of ``floors``, the smallest
     spread taken seriously, are added, so it is regular even where a statistic is constant.
+    It is reduced by one statistic at a time: ``v{i}{j}`` is the covariance of statistics
+    i and j, for i = j the variance, that is left once those before j are known.
     """
     size = len(floors)
     fitted = summed.withColumns({f"m{i}": F.col(f"s{i}") / F.col("n") for i in range(size)})
+    covariance = {}
     for i, j in _pairs(size):
         value = scale * (F.col(f"s{i}{j}") / F.col("n") - F.col(f"m{i}") * F.col(f"m{j}"))
-        if i == j:
-            value = F.greatest(value, F.lit(0.0)) + floors[i] ** 2
-        for k in range(j):
-            value = value - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
-        fitted = fitted.withColumn(f"l{i}{j}", F.sqrt(value) if i == j else value / F.col(f"l{j}{j}"))
-    log_det = sum((F.log(F.col(f"l{i}{i}")) for i in range(size)), F.lit(0.0))
-    return fitted.select("group", "start", *_parameters(size), log_det.alias("log_det"))
+        covariance[f"v{i}{j}"] = F.greatest(value, F.lit(0.0)) + floors[i] ** 2 if i == j else value
+    fitted = fitted.select("group", "start", *[f"m{i}" for i in range(size)], *[v.alias(c) for c, v in covariance.items()])
+    for k in range(size - 1):
+        explained = lambda i, j: F.col(f"v{i}{k}") * F.col(f"v{j}{k}") / F.col(f"v{k}{k}")
+        fitted = fitted.withColumns({f"v{i}{j}": F.col(f"v{i}{j}") - explained(i, j) for i, j in _pairs(size) if j > k})
+    return fitted.withColumn("log_det", sum((F.log(F.col(f"v{i}{i}")) for i in range(size)), F.lit(0.0)))
 
 
 def _parameters(size: int) -> list[str]:
-    return [f"m{i}" for i in range(size)] + [f"l{i}{j}" for i, j in _pairs(size)]
+    return [f"m{i}" for i in range(size)] + [f"v{i}{j}" for i, j in _pairs(size)]
 
 
 def squared_distance(size: int) -> Column:
@@ -145,9 +147,9 @@ def squared_distance(size: int) -> Column:
     for i in range(size):
         rest = F.col(f"x{i}") - F.col(f"m{i}")
         for k, z in enumerate(solved):
-            rest = rest - F.col(f"l{i}{k}") * z
-        solved.append(rest / F.col(f"l{i}{i}"))
-    return sum((z * z for z in solved), F.lit(0.0))
+            rest = rest - F.col(f"v{i}{k}") / F.col(f"v{k}{k}") * z
+        solved.append(rest)
+    return sum((z * z / F.col(f"v{i}{i}") for i, z in enumerate(solved)), F.lit(0.0))
 
 
 def closest_half(rows: DataFrame, estimates: DataFrame, size: int) -> DataFrame:
@@ -176,7 +178,7 @@ def core_estimates(rows: DataFrame, floors: tuple[float, ...]) -> DataFrame:
     size = len(floors)
     medians = [F.percentile_approx(f"x{i}", 0.5, 10_000).alias(f"median{i}") for i in range(size)]
     first = saved(rows.groupBy("group").agg(*sums(size), *medians), "core_start")
-    unit = [F.lit(floors[i] if i == j else 0.0).alias(f"l{i}{j}") for i, j in _pairs(size)]
+    unit = [F.lit(floors[i] ** 2 if i == j else 0.0).alias(f"v{i}{j}") for i, j in _pairs(size)]
     central = first.select(
         "group", F.lit(0).alias("start"), *[F.col(f"median{i}").alias(f"m{i}") for i in range(size)], *unit
     )
