@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulo.llm.common import table
-from tabulo.llm.learning import drawn, subword_shares
+from tabulo.llm.learning import SparseRows, drawn, packed, subword_shares
 
 UNKNOWN = "und"
 BUCKETS = 1 << 13
@@ -36,7 +36,7 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def train(x: np.ndarray, labels: list[str], size: int = 16, steps: int = 2_000, seed: int = 5) -> LanguageModel:
+def train(x: SparseRows, labels: list[str], size: int = 16, steps: int = 2_000, seed: int = 5) -> LanguageModel:
     """Fit embeddings of ``size`` numbers and the softmax on n-gram shares ``x``, in about ``steps`` batches.
 
     Every fifth row is left out to fit the temperature and the threshold, above which
@@ -48,25 +48,29 @@ def train(x: np.ndarray, labels: list[str], size: int = 16, steps: int = 2_000,
     order = rng.permutation(len(x))
     held, rows = order[::5], np.delete(order, np.s_[::5]) if len(order) > 5 else order
     # Frequent n-grams would drown the rest; each column is brought to a like scale.
-    scale = 1 / (x[rows].std(axis=0) + 1e-4)
+    seen = np.isin(x.rows, rows)
+    sums = [np.bincount(x.columns[seen], x.values[seen].astype(np.float64) ** k, x.shape[1]) for k in (1, 2)]
+    mean, square = (s / max(1, len(rows)) for s in sums)
+    scale = 1 / (np.sqrt(np.maximum(square - mean**2, 0)) + 1e-4)
     embed = rng.normal(0, 0.05, (x.shape[1], size)).astype(np.float32)
     top = np.zeros((size, len(languages)), dtype=np.float32)
     bias = np.zeros(len(languages), dtype=np.float32)
-    z = (x * scale / np.sqrt(x.shape[1])).astype(np.float32)
+    scale = (scale / np.sqrt(x.shape[1])).astype(np.float32)
     epochs = max(1, round(steps * 32 / max(32, len(rows))))
     for epoch in range(epochs):
         rate = 0.5 * (1 - epoch / epochs)
         for batch in np.array_split(rng.permutation(rows), max(1, len(rows) // 32)):
-            mean = z[batch] @ embed
+            z = x.dense(batch) * scale
+            mean = z @ embed
             error = _softmax(mean @ top + bias)
             error[np.arange(len(batch)), y[batch]] -= 1
             error /= len(batch)
             slope = error @ top.T
             top -= rate * (mean.T @ error)
             bias -= rate * error.sum(axis=0)
-            embed -= rate * (z[batch].T @ slope)
-    weights = (embed @ top) * (scale / np.sqrt(x.shape[1]))[:, None]
-    scores = x[held] @ weights + bias
+            embed -= rate * (z.T @ slope)
+    weights = (embed @ top) * scale[:, None]
+    scores = np.concatenate([x.dense(part) @ weights for part in np.array_split(held, 1 + len(held) // 1_000)]) + bias
     right = y[held]
     grid = np.geomspace(0.1, 20, 60)
     fit = [-np.log(_softmax(scores * g)[np.arange(len(held)), right] + 1e-9).mean() for g in grid]
@@ -80,37 +84,42 @@ def train(x: np.ndarray, labels: list[str], size: int = 16, steps: int = 2_000,
     return LanguageModel(languages, (weights * sharp).astype(np.float32), bias * sharp, min(threshold, 0.9))
 
 
-def fit_language_model(docs: DataFrame, per_language: int = 600, seed: int = 5) -> LanguageModel | None:
+def fit_language_model(
+    docs: DataFrame, per_language: int = 600, most: int = 20_000, seed: int = 5
+) -> LanguageModel | None:
     """Train on about ``per_language`` documents of each value of ``lang``.
 
-    ``docs`` has ``doc_id``, ``text`` and ``lang``; rows without a text or language are
-    left out. None if no row is left.
+    Where that would be more than ``most`` documents in all, which the driver holds, every
+    language gives an equal part of them. ``docs`` has ``doc_id``, ``text`` and ``lang``;
+    rows without a text or language are left out. None if no row is left.
     """
-    known = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
+    known = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     # One row per language.
     sizes = known.groupBy("lang").count().collect()
     if not sizes:
         return None
-    share = F.lit(0.0)
-    for row in sizes:
-        share = F.when(F.col("lang") == row["lang"], min(1.0, per_language / row["count"])).otherwise(share)
+    each = min(per_language, most / len(sizes))
+    shares = [(row["lang"], min(1.0, each / row["count"])) for row in sizes]
+    shares = docs.sparkSession.createDataFrame(shares, "lang string, share double")
+    sample = known.join(F.broadcast(shares), "lang").where(drawn(F.col("doc_id"), F.col("share"), seed))
 
     @F.pandas_udf("binary")
-    def shares(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: subword_shares(t, BUCKETS).tobytes())
+    def subwords(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: packed(subword_shares(t, BUCKETS)))
 
-    rows = known.where(drawn(F.col("doc_id"), share, seed)).select("lang", shares("text").alias("x")).toPandas()
+    rows = sample.select("lang", subwords("text").alias("x")).toPandas()
     rows = rows.sort_values(["lang", "x"])  # tasks return in any order
     if rows.empty:
         return None
-    return train(np.stack([np.frombuffer(x, np.float32) for x in rows.x]), list(rows.lang), seed=seed)
+    return train(SparseRows.unpacked([bytes(cells) for cells in rows.x], BUCKETS), list(rows.lang), seed=seed)
 
 
 def with_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Add ``lang_pred``, its probability ``score`` and ``reliable`` to documents with a ``text``.
 
     A null text, or one without a letter, is ``und`` with score 0. ``reliable`` is false
-    below the model's threshold; the most likely language is given all the same.
+    below the model's threshold; the most likely language is given all the same. Columns
+    of ``docs`` with these names are replaced. An empty table gives no rows.
     """
 
     @F.pandas_udf("lang_pred string, score double")

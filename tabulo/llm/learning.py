@@ -1,5 +1,5 @@
 """Small learning tools for classifiers that are fitted on a bounded sample: hashed
-subword features, logistic regression and calibration in numpy, and sampling by hash."""
+subword features, sparse rows, logistic regression and calibration in numpy, and sampling by hash."""
 
 from __future__ import annotations
 
@@ -45,12 +45,65 @@ def subword_shares(text: str | None, buckets: int, orders: tuple[int, ...] = (2,
     return (total / max(1.0, total.sum())).astype(np.float32)
 
 
+def packed(row: np.ndarray) -> bytes:
+    """The columns of a row that are not zero, followed by their values."""
+    at = np.flatnonzero(row)
+    return at.astype(np.int32).tobytes() + row[at].astype(np.float32).tobytes()
+
+
+class SparseRows:
+    """A matrix that is mostly zero, as the ``rows``, ``columns`` and ``values`` of its other cells."""
+
+    def __init__(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple[int, int]):
+        self.rows, self.columns, self.values, self.shape = rows, columns, values, shape
+
+    @classmethod
+    def unpacked(cls, cells: list[bytes], width: int) -> SparseRows:
+        """The matrix whose rows were ``packed``."""
+        counts = [len(c) // 8 for c in cells]
+        columns = np.frombuffer(b"".join(c[: len(c) // 2] for c in cells), np.int32)
+        values = np.frombuffer(b"".join(c[len(c) // 2 :] for c in cells), np.float32)
+        return cls(np.repeat(np.arange(len(cells), dtype=np.int32), counts), columns, values, (len(cells), width))
+
+    @property
+    def T(self) -> SparseRows:
+        return SparseRows(self.columns, self.rows, self.values, self.shape[::-1])
+
+    def __len__(self) -> int:
+        return self.shape[0]
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0]).astype(np.float32)
+
+    def signs(self) -> SparseRows:
+        """One wherever a cell is not zero."""
+        return SparseRows(self.rows, self.columns, np.ones_like(self.values), self.shape)
+
+    def with_ones(self) -> SparseRows:
+        """The matrix with a last column of ones."""
+        each = np.arange(len(self), dtype=np.int32)
+        return SparseRows(
+            np.append(self.rows, each),
+            np.append(self.columns, np.full_like(each, self.shape[1])),
+            np.append(self.values, np.ones(len(self), dtype=np.float32)),
+            (self.shape[0], self.shape[1] + 1),
+        )
+
+    def dense(self, picked: np.ndarray) -> np.ndarray:
+        """The ``picked`` rows in full, in that order; ``rows`` must be sorted."""
+        first, last = np.searchsorted(self.rows, picked), np.searchsorted(self.rows, picked, "right")
+        block = np.zeros((len(picked), self.shape[1]), dtype=np.float32)
+        for i, (a, b) in enumerate(zip(first, last)):
+            block[i, self.columns[a:b]] = self.values[a:b]
+        return block
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
 def fit_logistic(
-    x: np.ndarray,
+    x: np.ndarray | SparseRows,
     y: np.ndarray,
     weight: np.ndarray | None = None,
     ridge: float = 1e-3,
@@ -62,7 +115,10 @@ def fit_logistic(
     Accelerated gradient descent on the mean loss plus ``ridge`` / 2 times the squared
     weights, from ``start`` if given. Without rows the weights are zero.
     """
-    x = np.hstack([x.astype(np.float32, copy=False), np.ones((len(x), 1), dtype=np.float32)])
+    if isinstance(x, SparseRows):
+        x = x.with_ones()
+    else:
+        x = np.hstack([x.astype(np.float32, copy=False), np.ones((len(x), 1), dtype=np.float32)])
     w = np.zeros(x.shape[1], dtype=np.float32) if start is None else start.astype(np.float32)
     if not len(x):
         return w.astype(np.float64)

@@ -1,11 +1,11 @@
 """Toxicity scores by weak supervision.
 
 Lexicon voters are word stems that labelled toxic documents contain far more often than
-others, in one language or in all together; every labelled document counts. A few pattern voters look at how many words match and how they are written. A
-generative label model, fitted by expectation maximisation, estimates how reliable each
-voter is and how much it repeats what others say, and turns their votes on labelled and
-unlabelled documents into probabilities. A linear classifier trained on these scores the
-whole corpus, in every language that has labelled examples.
+others, in one language or in all together; every labelled document counts. A few pattern
+voters look at how many words match and how they are written. A label model, fitted by expectation maximisation, estimates how reliable each voter is and
+how much it repeats what others say, and turns their votes on labelled and unlabelled
+documents into probabilities. A linear classifier trained on these scores the whole
+corpus, in every language that has labelled examples.
 """
 
 from __future__ import annotations
@@ -23,15 +23,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulo.llm.common import saved, sheltered, small_side, table
-from tabulo.llm.learning import decision, drawn, fit_logistic, sigmoid
+from tabulo.llm.learning import SparseRows, decision, drawn, fit_logistic, packed, sigmoid
 
 # Stems are whole words, marked by a closing blank, and word beginnings of these lengths.
 STEM_LENGTHS = (4, 5, 6, 7)
 
-# Labelled documents that the label model and the classifier are fitted on, and unlabelled ones.
-MOST_LABELLED = 12_000
-MOST_UNLABELLED = 4_000
-MOST_VOTERS = 400
+# For each language: labelled documents that the label model and the classifier are fitted
+# on, unlabelled ones, and word stems that may vote.
+MOST_LABELLED = 3_000
+MOST_UNLABELLED = 1_000
+MOST_VOTERS = 100
+
+# A stem in fewer toxic documents may be there by chance and never votes.
+LEAST_TOXIC = 3
 
 # Counts that a task holds before it passes them on.
 HELD_COUNTS = 300_000
@@ -77,19 +81,20 @@ def stem_counts(labelled: DataFrame) -> DataFrame:
     return labelled.select("lang", "toxic", "text").mapInPandas(count, "lang string, stem string, toxic int, n long")
 
 
-def telling_stems(labelled: DataFrame, most: int = MOST_VOTERS) -> list[str]:
+def telling_stems(labelled: DataFrame, most: int = MOST_VOTERS, least: int = LEAST_TOXIC) -> list[str]:
     """The stems of ``labelled`` (``text``, ``lang``, ``toxic``) that mark toxic documents.
 
     The evidence for a stem is the likelihood ratio of its counts in toxic and other
     documents against equal rates, in each language and in all together. It must be so
     large that among as many stems as were compared there, chance would bring forth about
-    one. The strongest of every language come first, so none is crowded out by another.
+    one. Every language has its ``most`` strongest stems, and so have all together. Stems
+    in fewer than ``least`` toxic documents are left out.
     """
     where = F.explode(F.array(F.lit("all"), F.concat(F.lit("in "), F.col("lang")))).alias("group")
     split = lambda n: [F.sum(F.when(F.col("toxic") == k, n).otherwise(0)) for k in (1, 0)]
     a, b = split(F.col("n"))
     counts = stem_counts(labelled).select(where, "stem", "toxic", "n").groupBy("group", "stem")
-    counts = saved(counts.agg(a.alias("a"), b.alias("b")).where("a >= 3"), "stem_counts")
+    counts = saved(counts.agg(a.alias("a"), b.alias("b")).where(F.col("a") >= least), "stem_counts")
     toxic, other = split(F.lit(1))
     sizes = labelled.select(where, "toxic").groupBy("group").agg(toxic.alias("toxic"), other.alias("other"))
     sizes = sizes.join(counts.groupBy("group").agg(F.count("*").alias("compared")), "group")
@@ -108,7 +113,7 @@ def telling_stems(labelled: DataFrame, most: int = MOST_VOTERS) -> list[str]:
     place = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("evidence"), "stem"))
     best = telling.withColumn("place", place).where(F.col("place") <= most).groupBy("stem")
     best = best.agg(F.min("place").alias("place"), F.max("evidence").alias("evidence"))
-    return [r["stem"] for r in best.orderBy("place", F.desc("evidence"), "stem").limit(most).collect()]
+    return [r["stem"] for r in best.orderBy("place", F.desc("evidence"), "stem").collect()]
 
 
 @lru_cache(maxsize=2)
@@ -148,32 +153,40 @@ def stem_rates(text: str | None, stems: tuple[str, ...]) -> np.ndarray:
     return rates
 
 
-def posterior_labels(votes: np.ndarray, known: np.ndarray, weight: np.ndarray, rounds: int = 25) -> np.ndarray:
+def posterior_labels(votes: SparseRows, known: np.ndarray, weight: np.ndarray, rounds: int = 25) -> np.ndarray:
     """The chance of toxicity of each row from its voters, by expectation maximisation.
 
-    ``votes`` says which voters fire; ``known`` holds labels, or nan where there is none;
-    ``weight`` says how many rows a row stands for. Voters that fire together beyond what
-    the label explains share one vote's weight. Labelled rows anchor the two classes:
+    ``votes`` is one where a voter fires; ``known`` holds labels, or nan where there is
+    none; ``weight`` says how many rows a row stands for. Voters that fire together beyond
+    what the label explains share one vote's weight. Labelled rows anchor the two classes:
     their label counts as one more, very reliable vote.
     """
+    count, voters = votes.shape
     labelled = ~np.isnan(known)
     start = np.average(known[labelled], weights=weight[labelled]) if labelled.any() else 0.1
     chance = np.where(labelled, known, start)
-    votes = votes.astype(np.float32)
+    fired = votes.T @ np.ones(count)
+    # How often two voters fire together, counted over blocks of rows.
+    both = np.zeros((voters, voters), dtype=np.float32)
+    for at in range(0, count, 1_000):
+        block = votes.dense(np.arange(at, min(count, at + 1_000)))
+        both += block.T @ block
     for _ in range(rounds):
         share = np.clip(np.average(chance, weights=weight), 1e-3, 1 - 1e-3)
         toxic, other = weight * chance, weight * (1 - chance)
-        on = (toxic @ votes + 0.1) / (toxic.sum() + 1)
-        off = (other @ votes + 0.01) / (other.sum() + 1)
-        # What the label does not explain, in place: the sample is the largest thing in memory.
-        rest = np.outer(chance.astype(np.float32), (off - on).astype(np.float32))
-        rest += votes
-        rest -= rest.mean(axis=0)
-        spread = np.sqrt((rest**2).sum(axis=0)) + 1e-6
-        together = np.abs(rest.T @ rest / np.outer(spread, spread))
-        alone = 1 / np.maximum(1, np.nansum(np.where(together > 0.1, together, 0), axis=0))
-        odds = np.log(share / (1 - share))
-        odds += votes @ (alone * np.log(on / off)) + (1 - votes) @ (alone * np.log((1 - on) / (1 - off)))
+        on = (votes.T @ toxic + 0.1) / (toxic.sum() + 1)
+        off = (votes.T @ other + 0.01) / (other.sum() + 1)
+        # Covariances of what the label does not explain: votes less ``chance`` times ``gain``.
+        gain, shared = on - off, votes.T @ chance
+        mean = (fired - chance.sum() * gain) / count
+        spread = np.sqrt(np.maximum(fired - 2 * gain * shared + chance @ chance * gain**2 - count * mean**2, 0)) + 1e-6
+        alone = np.empty(voters)
+        for i in range(voters):
+            rest = both[i] - shared[i] * gain - gain[i] * shared + chance @ chance * gain[i] * gain - count * mean[i] * mean
+            together = np.abs(rest / (spread[i] * spread))
+            alone[i] = 1 / max(1.0, together[together > 0.1].sum())
+        odds = np.log(share / (1 - share)) + (alone * np.log((1 - on) / (1 - off))).sum()
+        odds = odds + votes @ (alone * (np.log(on / off) - np.log((1 - on) / (1 - off))))
         odds += np.where(labelled, np.where(known > 0.5, 5.0, -5.0), 0.0)
         chance = sigmoid(odds)
     return chance
@@ -199,7 +212,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``, and ``lang`` if known) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     The voters are chosen by all labelled documents. Their reliability and the classifier
-    are fitted on about MOST_LABELLED labelled and MOST_UNLABELLED other documents.
+    are fitted on about MOST_LABELLED labelled and MOST_UNLABELLED other documents for
+    each language that has labels.
     Null labels and ids are left out. Without labels of both kinds nothing is toxic.
     """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
@@ -211,23 +225,23 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     if not stems:
         return ToxicityModel((), np.array([0.0, 0.0, 0.0, -5.0]))
     sizes = {(r["lang"], r["toxic"]): r["n"] for r in labelled.groupBy("lang", "toxic").agg(F.count("*").alias("n")).collect()}
-    shares = [(*key, *share) for key, share in sample_shares(sizes, MOST_LABELLED).items()]
+    languages = len({lang for lang, _ in sizes})
+    shares = [(*key, *share) for key, share in sample_shares(sizes, MOST_LABELLED * languages).items()]
     shares = docs.sparkSession.createDataFrame(shares, "lang string, toxic int, share double, weight double")
     sample = labelled.join(F.broadcast(shares), ["lang", "toxic"]).where(drawn(F.col("doc_id"), F.col("share"), 3))
-    others = docs.where(drawn(F.col("doc_id"), MOST_UNLABELLED / max(1, docs.count()), 17))
+    others = docs.where(drawn(F.col("doc_id"), MOST_UNLABELLED * languages / max(1, docs.count()), 17))
     others = others.join(known, "doc_id", "left_anti")
 
-    @F.pandas_udf("array<float>")
+    @F.pandas_udf("binary")
     def rates(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: stem_rates(t, stems))
+        return texts.map(lambda t: packed(stem_rates(t, stems)))
 
     others = others.select("text", F.lit(None).cast("int").alias("toxic"), F.lit(1.0).alias("weight"))
     rows = sample.select("text", "toxic", "weight").unionByName(others)
     rows = rows.select(F.col("toxic").cast("double"), "weight", rates("text").alias("x")).toPandas()
-    x = np.stack(list(rows.pop("x"))).astype(np.float32, copy=False)
-    order = np.lexsort([*x.T[:4], x.sum(axis=1), rows.weight, rows.toxic])  # tasks return in any order
-    x, known_labels, weight = x[order], rows.toxic.to_numpy()[order], rows.weight.to_numpy()[order]
-    chance = posterior_labels(x > 0, known_labels, weight)
+    rows = rows.sort_values(["toxic", "weight", "x"])  # tasks return in any order
+    x, weight = SparseRows.unpacked([bytes(cells) for cells in rows.x], len(stems) + 3), rows.weight.to_numpy()
+    chance = posterior_labels(x.signs(), rows.toxic.to_numpy(), weight)
     return ToxicityModel(stems, fit_logistic(x, chance, weight, ridge=1e-5, steps=600))
 
 

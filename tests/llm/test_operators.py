@@ -8,6 +8,7 @@ import hashlib
 import itertools
 import os
 import random
+import re
 import tempfile
 from collections import Counter, defaultdict
 
@@ -15,7 +16,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabulo.llm import cotraining, decontamination, language, mixing, outliers, sharding, simhash, token_counts, toxicity, warc
+from tabulo.llm import (
+    cotraining,
+    decontamination,
+    language,
+    learning,
+    mixing,
+    outliers,
+    sharding,
+    simhash,
+    token_counts,
+    toxicity,
+    warc,
+)
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string"
 
@@ -155,6 +168,41 @@ def test_statistics_and_outliers(spark, docs):
     assert outliers.judge(outliers.text_statistics(docs.limit(0))).count() == 0
 
 
+def test_text_statistics_equal_brute_force(spark):
+    rng = random.Random(7)
+    texts = ["".join(rng.choice(["a", "b", "é", "#", "%", " ", " ", "\t", "\n", "\u00a0"]) for _ in range(n)) for n in range(300)]
+    found = outliers.text_statistics(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    for r in found.collect():
+        text = texts[r.doc_id]
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        times = Counter(windows)
+        repeated = {i + k for i, window in enumerate(windows) if times[window] > 1 for k in range(3)}
+        assert r.asDict() == {
+            "doc_id": r.doc_id,
+            "n_words": len(words),
+            "word_chars": sum(map(len, words)),
+            "n_symbols": len(re.findall(r"[#*$%&|<>]", text)),
+            "n_dup_lines": len(lines) - len(set(lines)),
+            "n_repeat_words": len(repeated),
+        }
+
+
+def test_distance_follows_the_covariance(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(50, 3)) @ rng.normal(size=(3, 3)) + 2
+    floors = (0.1, 0.2, 0.3)
+    rows = spark.createDataFrame([("g", 0, *map(float, row)) for row in x], "group string, start int, x0 double, x1 double, x2 double")
+    fitted = outliers.estimate(rows.groupBy("group", "start").agg(*outliers.sums(3)), floors, 1.5)
+    covariance = 1.5 * np.cov(x.T, bias=True) + np.diag(np.square(floors))
+    away = x - x.mean(axis=0)
+    expected = np.einsum("ij,jk,ik->i", away, np.linalg.inv(covariance), away)
+    found = rows.join(fitted, ["group", "start"]).select(outliers.squared_distance(3).alias("d"), "log_det").collect()
+    assert np.allclose(sorted(r.d for r in found), sorted(expected))
+    assert np.isclose(found[0].log_det, np.linalg.slogdet(covariance)[1])
+
+
 def test_strong_repetition_alone_rejects(spark):
     rng = random.Random(5)
     rows = [(i, "xa", "s", 200, rng.randint(880, 920), 0, 0, 0) for i in range(300)]
@@ -172,7 +220,7 @@ def test_core_of_a_contaminated_group_has_settled(spark):
     core = outliers.core_estimates(rows, (0.1, 0.1))
     again = outliers.closest_half(rows, core.withColumn("start", F.lit(0)), 2)
     again = outliers.estimate(again, (0.1, 0.1), outliers.HALF_SCALE).first()
-    assert again.log_det > core.select(F.log("l00") + F.log("l11")).first()[0] - 1e-6
+    assert again.log_det > core.select(F.log("v00") + F.log("v11")).first()[0] - 1e-6
 
 
 def test_near_duplicates_equal_brute_force(spark, docs):
@@ -329,3 +377,25 @@ def test_toxicity_of_a_rare_language_is_learned(spark, monkeypatch):
     model = toxicity.fit_toxicity_model(df.drop("toxic"), df.select("doc_id", "toxic"))
     scored = toxicity.with_toxicity(df, model).where("lang = 'xb'").collect()
     assert [r.score >= 0.5 for r in scored] == [r.toxic == 1 for r in scored]
+
+
+def test_every_language_has_voters(spark):
+    rng, rows, insults = random.Random(5), [], [f"{a}{b}rkwom" for a in "zvkqx" for b in "aeiou"]
+    for i in range(2_500):
+        words, toxic = prose(rng, "bcdfghlmnp", 30).split(), i // 25 % 4 == 0
+        if toxic:
+            # Invented insults, one for each of 25 languages.
+            words[rng.randrange(30)] = insults[i % 25]
+        rows.append((" ".join(words), f"x{i % 25}", int(toxic)))
+    stems = toxicity.telling_stems(spark.createDataFrame(rows, "text string, lang string, toxic int"), most=2)
+    assert all(any((insult + " ").startswith(stem) for stem in stems) for insult in insults)
+
+
+def test_sparse_rows_equal_full_ones():
+    rng = np.random.default_rng(6)
+    full = (rng.random((40, 7)) * (rng.random((40, 7)) < 0.2)).astype(np.float32)
+    sparse = learning.SparseRows.unpacked([learning.packed(row) for row in full], 7)
+    assert (sparse.dense(np.arange(40)) == full).all() and (sparse.dense(np.array([9, 3])) == full[[9, 3]]).all()
+    assert np.allclose(sparse @ np.arange(7), full @ np.arange(7)) and np.allclose(sparse.T @ np.arange(40), full.T @ np.arange(40))
+    y = full.sum(axis=1) > 0.5
+    assert np.allclose(learning.fit_logistic(sparse, y), learning.fit_logistic(full, y), atol=1e-3)
