@@ -91,6 +91,7 @@ class SparseRows:
 
     def dense(self, picked: np.ndarray) -> np.ndarray:
         """The ``picked`` rows in full, in that order; ``rows`` must be sorted."""
+        picked = picked.astype(self.rows.dtype)  # else every search would convert all of ``rows``
         first, last = np.searchsorted(self.rows, picked), np.searchsorted(self.rows, picked, "right")
         block = np.zeros((len(picked), self.shape[1]), dtype=np.float32)
         for i, (a, b) in enumerate(zip(first, last)):
