@@ -91,6 +91,8 @@ def close_pairs(fingerprints: DataFrame, most: int = MOST_BITS) -> DataFrame:
         for start, end in pairwise(SEGMENTS)
         for bit in range(start, end)
     ]
+    # Spark sizes the index like the fingerprints it comes from, one row for each variant, and
+    # would send all of it to every executor; the hint has both sides shuffled.
     index = fingerprints.select("fingerprint", F.posexplode(F.array(*variants)).alias("variant", "bits"))
     a, b = F.col("a.fingerprint"), F.col("b.fingerprint")
     differing = a.bitwiseXOR(b)
@@ -101,7 +103,7 @@ def close_pairs(fingerprints: DataFrame, most: int = MOST_BITS) -> DataFrame:
         & (F.bit_count(differing) <= most)
         & (first_shared_variant(differing) == F.col("a.variant"))
     )
-    return index.alias("a").join(index.alias("b"), pair).select(a.alias("a"), b.alias("b"))
+    return index.alias("a").join(index.alias("b").hint("merge"), pair).select(a.alias("a"), b.alias("b"))
 
 
 def connected(links: DataFrame) -> DataFrame:

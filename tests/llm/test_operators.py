@@ -29,6 +29,7 @@ from tabulo.llm import (
     toxicity,
     warc,
 )
+from tabulo.llm.common import saved
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string"
 
@@ -276,6 +277,12 @@ def test_close_pairs_at_every_distance(spark):
     assert len(found) == len(set(found)) and set(found) == expected
 
 
+def test_the_index_of_fingerprints_is_shuffled_not_sent_whole(spark):
+    few = saved(spark.range(50).select(F.col("id").alias("fingerprint")), "fingerprints")
+    plan = simhash.close_pairs(few)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("sent", [True, False])
 def test_contamination_equals_brute_force(spark, docs, monkeypatch, sent):
     if not sent:
