@@ -138,9 +138,11 @@ def with_size_and_checksum(docs: DataFrame) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, tables: str, shards: int = 40) -> DataFrame:
-    """The place of every document in a uniform shuffle over ``shards`` shards of equal row counts."""
-    docs = with_size_and_checksum(table(spark, tables, "documents").select("doc_id", "text")).drop("text")
-    return described(shuffle_to_shards(docs, shards))
+    """All documents, whole, in a uniform shuffle over ``shards`` shards of equal row counts.
+
+    Size and checksum are those of the text that arrived in the shard.
+    """
+    return described(with_size_and_checksum(shuffle_to_shards(table(spark, tables, "documents"), shards)))
 
 
 def described(placed: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import os
 import random
 import re
 import tempfile
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -320,6 +321,16 @@ def test_shards_are_exact_and_hold_every_row(spark, docs):
     assert sharding.shuffle_to_shards(docs.limit(0), 7).count() == 0
 
 
+def test_sharded_documents_arrive_whole(spark, docs):
+    root = tempfile.mkdtemp(prefix="tables-")
+    docs.write.parquet(f"{root}/documents.parquet")
+    placed = sharding.sharded_documents(spark, root, 3).collect()
+    assert Counter((r.doc_id, r.text, r.lang) for r in placed) == Counter((r.doc_id, r.text, r.lang) for r in docs.collect())
+    for r in placed:
+        data = (r.text or "").encode()
+        assert r["size"] == len(data) + 16 and r.text_crc32 == (None if r.text is None else zlib.crc32(data))
+
+
 def test_rows_sent_follow_a_uniform_shuffle():
     for sizes, shards in (([5, 0, 17, 1, 30], 7), ([3], 4), ([0, 0], 2), ([900_000_000] * 3, 5)):
         ends = np.cumsum(sizes)
