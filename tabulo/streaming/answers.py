@@ -27,7 +27,7 @@ from tabulo.operators.current import merge_current
 from tabulo.operators.shares import with_share
 from tabulo.session import job_folder
 from tabulo.sources.tables import table
-from tabulo.streaming.common import batch_folder, read_batches, table_stream
+from tabulo.streaming.common import batch_folder, read_batches, table_stream, write_by_day
 from tabulo.streaming.parted import PartedTable
 
 FEED_COLUMNS = ("response_id", "form_id", "question_id", "revision", "answer", "answered_at", "received_at")
@@ -122,10 +122,9 @@ def not_stored(batch: DataFrame, stored: DataFrame, day: str) -> DataFrame:
     Copies of a row agree in ``day``, a partition column of ``stored``, so only the
     stored days that the batch touches are read.
     """
-    batch = batch.dropDuplicates(FEED_KEY)
     days = [r[day] for r in batch.select(day).distinct().collect()]  # one value per calendar day
     known = stored.where(F.col(day).isin(days)).select(*FEED_KEY)
-    return batch.join(known, FEED_KEY, "left_anti")
+    return batch.dropDuplicates(FEED_KEY).join(known, FEED_KEY, "left_anti")
 
 
 def counted_for_hourly_window(df: DataFrame) -> DataFrame:
@@ -174,7 +173,7 @@ def start_hourly_counts(stream: DataFrame, target: str, checkpoint: str, availab
         spark.range(1).select(F.lit(clock).alias("clock")).write.mode("overwrite").parquet(batch_folder(f"{target}/clock", batch_id))
         batch = batch.select(*COUNTED_COLUMNS, F.to_date("answered_at").alias("answered_day"))
         new = not_stored(batch, stored, "answered_day")
-        new.write.mode("overwrite").partitionBy("answered_day").parquet(batch_folder(f"{target}/rows", batch_id))
+        write_by_day(new, "answered_day", batch_folder(f"{target}/rows", batch_id))
         new = spark.read.schema(COUNTED_SCHEMA).parquet(batch_folder(f"{target}/rows", batch_id))
         days = [r[0] for r in new.select("answered_day").distinct().collect()]
         changed = new.select("form_id", F.date_trunc("hour", "answered_at").alias("window_start")).distinct()
@@ -242,8 +241,7 @@ def start_late_quarantine(stream: DataFrame, target: str, checkpoint: str, avail
         batch = batch.withColumn("received_day", F.to_date("received_at"))
         new = not_stored(batch, stored[0].unionByName(stored[1]), "received_day").persist()
         for part, rows in (("quarantine", late_rows(new)), ("main", on_time_rows(new))):
-            writer = rows.write.mode("overwrite").partitionBy("received_day")
-            writer.parquet(batch_folder(f"{target}/{part}", batch_id))
+            write_by_day(rows, "received_day", batch_folder(f"{target}/{part}", batch_id))
         new.unpersist()
 
     return _start(stream, split, checkpoint, available_now)

@@ -42,6 +42,15 @@ def batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/{BATCH_COLUMN}={batch_id}"
 
 
+def write_by_day(rows: DataFrame, day: str, folder: str) -> None:
+    """Write ``rows`` into one folder for each value of ``day``, replacing what ``folder`` held.
+
+    The rows of a day are gathered first. Otherwise every task would write a file for each
+    of its days, and a long feed would end in far more files than days.
+    """
+    rows.hint("rebalance", day).write.mode("overwrite").partitionBy(day).parquet(folder)
+
+
 def committed_batches(spark: SparkSession, path: str) -> list[int]:
     """Batch ids that have a complete output folder under ``path``, ascending."""
     fs, p = _fs_path(spark, path)

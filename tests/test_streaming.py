@@ -28,7 +28,8 @@ from tabulo.streaming.answers import (
     published_windows,
     start_late_quarantine,
 )
-from tabulo.streaming.common import read_batches
+from tabulo.streaming import reminders
+from tabulo.streaming.common import read_batches, write_by_day
 from tabulo.streaming.exports import loaded_cells, start_export_load
 from tabulo.streaming.parted import PartedTable
 from tabulo.streaming.reminders import sent_reminders, start_reminders
@@ -129,6 +130,16 @@ def test_late_quarantine_stream_equals_batch(spark, data_dir):
     assert main.count() + got.count() == table(spark, root, "answers").distinct().count()
 
 
+def test_every_day_of_a_batch_is_one_file(spark):
+    # Made-up answers over 20 days, each day spread over all tasks.
+    rows = spark.range(0, 2000, 1, 8).select(F.col("id"), F.date_add(F.lit("2025-01-01"), (F.col("id") % 20).cast("int")).alias("day"))
+    folder = tempfile.mkdtemp(prefix="out-")
+    write_by_day(rows, "day", folder)
+    files = [[f for f in names if f.endswith(".parquet")] for at, _, names in os.walk(folder) if "day=" in at]
+    assert [len(f) for f in files] == [1] * 20
+    assert spark.read.parquet(folder).count() == 2000
+
+
 def test_hourly_windows_follow_rows_in_any_order_across_restarts(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     parts, _ = split_feed(spark, root)
