@@ -16,6 +16,10 @@ from tabulo.sources.tables import table
 from tabulo.streaming.common import batch_folder, read_batches, read_latest, table_stream
 
 SILENCE = "INTERVAL 24 HOURS"
+
+# Answers that one task puts in order, on average.
+TASK_ANSWERS = 250_000
+
 KEY = ("response_id", "form_id", "last_answered_at")
 REMINDERS = "response_id bigint, form_id bigint, last_answered_at timestamp, due_at timestamp, missing int"
 ANSWERS = "response_id bigint, form_id bigint, question_id bigint, answered_at timestamp, received_at timestamp"
@@ -23,23 +27,24 @@ ANSWER_COLUMNS = ("response_id", "form_id", "question_id", "answered_at", "recei
 
 
 def timely_answers(rows: DataFrame, forms: DataFrame, questions: DataFrame) -> DataFrame:
-    """Answers to questions of the form's own kind that arrived within a day."""
-    kinds = forms.select("form_id", "form_kind").join(questions.select("question_id", "form_kind"), "form_kind")
+    """Answers to questions of the form's own kind that arrived within a day. Some may be repeated."""
     timely = rows.select(*ANSWER_COLUMNS).where(f"received_at <= answered_at + {SILENCE}")
-    return timely.join(kinds.select("form_id", "question_id"), ["form_id", "question_id"], "left_semi").select(*ANSWER_COLUMNS)
+    known = timely.join(forms.select("form_id", "form_kind"), "form_id")
+    return known.join(questions.select("question_id", "form_kind"), ["question_id", "form_kind"], "left_semi").select(*ANSWER_COLUMNS)
 
 
 def reminders(answers: DataFrame, forms: DataFrame, questions: DataFrame) -> DataFrame:
     """One row for each time a response fell silent with questions left, due before its form closed.
 
     ``missing`` counts the questions without an answer by then. Repeated answers change nothing.
+    The answers are dealt out by response, into as many parts as keep each one small.
     """
     response = ["response_id", "form_id"]
-    firsts = answers.groupBy(*response, "question_id").agg(F.min("answered_at").alias("answered_at"))
-    times = firsts.select(*response, "answered_at", F.lit(1).alias("new")).unionByName(
-        answers.select(*response, "answered_at", F.lit(0).alias("new"))
-    )
-    times = times.groupBy(*response, "answered_at").agg(F.sum("new").alias("new"))
+    times = answers.select(*response, "question_id", "answered_at")
+    times = times.repartition(times.count() // TASK_ANSWERS + 1, *response)
+    per_question = Window.partitionBy(*response, "question_id").orderBy("answered_at")
+    times = times.withColumn("new", (F.row_number().over(per_question) == 1).cast("int"))
+    # Of answers given at the same time only the last one can have a day of silence after it.
     order = Window.partitionBy(*response).orderBy("answered_at")
     sizes = questions.groupBy("form_kind").agg(F.count_distinct("question_id").alias("questions"))
     ends = forms.select("form_id", "form_kind", "closed_at").join(sizes, "form_kind")
@@ -67,8 +72,7 @@ def start_reminders(
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         before = stored_answers(spark, target, batch_id).agg(F.max("received_at")).first()[0]
-        new = timely_answers(batch, forms, questions).distinct()
-        new.write.mode("overwrite").parquet(batch_folder(f"{target}/answers", batch_id))
+        timely_answers(batch, forms, questions).write.mode("overwrite").parquet(batch_folder(f"{target}/answers", batch_id))
         answers = stored_answers(spark, target, batch_id + 1)
         # Everything that arrived before the newest row is here.
         clock = answers.agg(F.max("received_at")).first()[0]

@@ -184,6 +184,19 @@ def test_reminders_come_once_and_only_when_certain(spark):
     assert seen == [[], [], first, [first[0], (8, "01-02 10:00", 1), first[1]]]
 
 
+def test_tasks_that_order_answers_stay_small(spark, monkeypatch):
+    # Made-up responses: each answers two of three questions, the first one twice and at the same time.
+    forms = spark.sql("SELECT 1L AS form_id, 'k' AS form_kind, timestamp'2025-02-01' AS closed_at")
+    questions = spark.createDataFrame([(q, "k") for q in (11, 12, 13)], "question_id long, form_kind string")
+    answers = spark.range(40).selectExpr("id AS response_id", "1L AS form_id", "explode(array(11L, 11L, 12L)) AS question_id")
+    answers = answers.withColumn("answered_at", F.lit("2025-01-01 10:00:00").cast("timestamp"))
+    monkeypatch.setattr(reminders, "TASK_ANSWERS", 10)
+    found = reminders.reminders(answers, forms, questions)
+    assert "hashpartitioning(response_id" in (plan := found._jdf.queryExecution().executedPlan().toString())
+    assert ", 13), REPARTITION_BY_NUM" in plan
+    assert sorted((r.response_id, r.missing) for r in found.collect()) == [(i, 1) for i in range(40)]
+
+
 def test_lasting_folders_do_not_move_when_the_folder_is_set_on_the_context_only(spark):
     given = spark.sparkContext.getCheckpointDir()
     assert job_folder(spark, "job", "source") == job_folder(spark, "job", "source")
