@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from tabulo.operators import models
 from tabulo.operators.stats import independence_test, raking_weights
 from tabulo.plans import analysis, feed, submissions
 from tabulo.sources.tables import table
@@ -116,3 +117,18 @@ def test_intent_models_reach_the_quality_floor(spark, root, job):
     labelled = out.where(F.col("label").isNotNull()).withColumn("y", F.col("label").cast("double"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="y").evaluate(labelled)
     assert auc >= 0.70
+
+
+def test_answers_are_indexed_once_for_all_folds(spark, monkeypatch):
+    # Made-up answers: "a" mostly goes with label 1; one answer occurs in a single row, one row has no label.
+    rows = [(i, "a" if i % 2 else "b", int(i % 2 == 1) if i % 10 else 1) for i in range(200)] + [(200, "once", 0), (201, "a", None)]
+    df = spark.createDataFrame(rows, "response_id long, answer string, label_code int")
+    made = []
+    features = models.answer_features
+    monkeypatch.setattr(models, "answer_features", lambda *a: made.append(a) or features(*a))
+    found, model, auc = models.cross_validated_classifier(df, "label_code", ["answer"])
+    p = {r.response_id: r.p for r in found.collect()}
+    assert len(made) == 1 and len(p) == 202 and auc > 0.8
+    assert p[201] > 0.8 > 0.5 > p[2]
+    again = model.transform(models.prepare_answers(df, ["answer"]).withColumn("label", F.lit(0.0)))
+    assert {r.response_id: r.probability[1] for r in again.collect()}[201] == pytest.approx(p[201])
