@@ -12,7 +12,7 @@ from tabulo.session import output_folder
 # A word is a run of characters other than space and the ASCII controls 09-0D.
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Rows of fixed, small width that may be sent to every executor (about 30 MB).
+# Rows of fixed, small width that may be sent to every executor (about 70 MB in memory).
 BROADCAST_ROWS = 1_000_000
 
 
@@ -35,9 +35,10 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def small_side(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a saved table of narrow rows for broadcast if it has at most ``most`` rows.
 
-    A larger table comes back as it is, and Spark joins it by a shuffle.
+    A larger table is joined by a shuffle. This takes a hint too: Spark goes by the size of the
+    compressed files, and millions of ids in a row fit into a few megabytes there.
     """
-    return F.broadcast(df) if df.count() <= most else df
+    return df.hint("broadcast" if df.count() <= most else "merge")
 
 
 def sheltered(

@@ -30,7 +30,7 @@ from tabulo.llm import (
     toxicity,
     warc,
 )
-from tabulo.llm.common import saved
+from tabulo.llm.common import saved, small_side
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string"
 
@@ -284,6 +284,14 @@ def test_the_index_of_fingerprints_is_shuffled_not_sent_whole(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+@pytest.mark.parametrize(("most", "join"), [(100, "BroadcastHashJoin"), (99, "SortMergeJoin")])
+def test_a_table_is_sent_whole_by_its_rows_not_its_file_size(spark, most, join):
+    ids = saved(spark.range(100), "ids")
+    plan = spark.range(200).join(small_side(ids, most), "id", "left_anti")
+    assert join in plan._jdf.queryExecution().executedPlan().toString()
+    assert plan.count() == 100
+
+
 @pytest.mark.parametrize("sent", [True, False])
 def test_contamination_equals_brute_force(spark, docs, monkeypatch, sent):
     if not sent:
