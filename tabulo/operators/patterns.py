Quitting patterns (quit_answer_patterns): count patterns in plain passes instead of growing two trees

Symptom: Finding the answer patterns built two frequent-pattern trees over the same responses, each from several passes, and the trees were built only when the result was used.
Evidence: On 97,000 research responses, 1,083,954 rows read, 57 MB shuffled, 8,808 CPU seconds a GB and 1,772 MB in the largest executor; the two tree stages took most of the time.
Fix: Responses and those with the outcome are counted together, one pass per pattern size, extending only frequent patterns; the first pass also gives the totals, so the separate scans for them are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1782 -> 437 s, shuffle 0.52 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 0.07 GB, longest task 76 -> 10 s, peak JVM execution memory of a task 437 -> 437 MB; at 6 GB of input CPU 11514 -> 1985 s, shuffle 2.39 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 19.22 -> 0.39 GB, longest task 417 -> 48 s, peak JVM execution memory of a task 787 -> 587 MB; with hot keys, at 1 GB of input CPU 2134 -> 436 s, shuffle 0.52 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 0.06 GB, longest task 87 -> 9 s, peak JVM execution memory of a task 437 -> 437 MB.

@@ -2,30 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabulo.session import output_folder, write_and_read
+
 
 def outcome_patterns(rows: DataFrame, items: str, outcome: str, least_percent: int) -> DataFrame:
     """Sets of ``items`` that at least ``least_percent`` % of the rows hold, whatever their size.
 
     ``items`` is an array of distinct strings and ``outcome`` a boolean, never null. Returns
-    ``items`` (sorted), ``rows`` that hold the set and ``hits``, those of them with the outcome. The
-    sets are grown from a frequent-pattern tree; a second one, in which rows with the outcome
-    stand twice, holds the same sets and so gives their hits. Without rows there are none.
+    ``items`` (sorted), ``rows`` that hold the set, ``hits``, those of them with the outcome, and
+    ``share``, the part of all rows that has the outcome. Without rows there are none.
+
+    Sets are counted by size, one pass each. A row offers only those that extend a frequent set
+    it holds, by a frequent item that sorts after the others, so rare items never multiply. The
+    number of frequent sets depends on the percentage, not on how many rows there are.
     """
-    total, hits = rows.agg(F.count("*"), F.count_if(outcome)).first()
-    if not total:
-        return rows.sparkSession.createDataFrame([], "items array<string>, rows long, hits long")
-    least = -(-least_percent * total // 100)
+    hit = F.col(outcome).alias("hit")
 
-    def counted(df: DataFrame, size: int) -> DataFrame:
-        # Half a row less, so rounding cannot raise the least count.
-        found = FPGrowth(itemsCol=items, minSupport=(least - 0.5) / size).fit(df).freqItemsets
-        return found.select(F.array_sort("items").alias("items"), "freq")
+    def counted(held: DataFrame, key: str) -> DataFrame:
+        return held.groupBy(key).agg(F.count("*").alias("rows"), F.count_if("hit").alias("hits"))
+
+    def written(df: DataFrame) -> DataFrame:
+        return write_and_read(df, output_folder(rows.sparkSession, "frequent_sets"))
+
+    def extended(held: DataFrame) -> DataFrame:
+        each = held.select("hit", "set", "rest", F.posexplode("rest").alias("at", "item"))
+        later = F.slice("rest", F.col("at") + 2, F.size("rest"))
+        return each.select("hit", F.array_append("set", F.col("item")).alias("set"), later.alias("rest"))
+
+    # Each row also gives a null item, which counts the row itself.
+    single = written(counted(rows.select(hit, F.explode_outer(F.array_append(items, F.lit(None))).alias("item")), "item"))
+    total, hits = single.where("item IS NULL").select("rows", "hits").first() or (0, 0)
+    least = -(-least_percent * total // 100)
+    single = single.where(F.col("item").isNotNull() & (F.col("rows") >= least))
+    found = [single.select(F.array("item").alias("set"), "rows", "hits")]
 
-    twice = rows.select(items, F.explode(F.when(F.col(outcome), F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))))
-    once, both = counted(rows.select(items), total), counted(twice.select(items), total + hits)
-    joined = once.join(both.withColumnRenamed("freq", "more"), "items")
-    return joined.select("items", F.col("freq").alias("rows"), (F.col("more") - F.col("freq")).alias("hits"))
+    names = F.array(*[F.lit(r["item"]) for r in single.select("item").collect()]).cast("array<string>")
+    frequent = F.array_sort(F.array_intersect(items, names))
+    held = extended(rows.select(hit, F.array().cast("array<string>").alias("set"), frequent.alias("rest")))
+    while not found[-1].isEmpty():
+        longer = extended(held)
+        found.append(written(counted(longer, "set").where(F.col("rows") >= least)))
+        held = longer.join(found[-1].select("set"), "set", "left_semi")
+    share = F.lit(hits / total if total else None).cast("double")
+    return reduce(DataFrame.unionByName, found).select(F.col("set").alias("items"), "rows", "hits", share.alias("share"))

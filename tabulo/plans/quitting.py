@@ -26,7 +26,6 @@ def quit_answer_patterns(spark: SparkSession, root: str) -> DataFrame:
     answers = [F.concat(F.lit(f"{q}="), F.col(q).cast("string")) for q in scales if q != OUTCOME]
     items = F.array_compact(F.array(*answers, F.concat(F.lit("role="), clean("role"))))
     held = write_and_read(df.select(items.alias("items"), (F.col(OUTCOME) == 1).alias("quitting")), output_folder(spark, "answer_items"))
-    usual = held.agg(F.avg(F.col("quitting").cast("int"))).first()[0]
     found = outcome_patterns(held, "items", "quitting", LEAST_PERCENT)
     by_question = F.array_sort(F.transform("items", lambda i: F.struct(F.substring_index(i, "=", 1).alias("question"), i.alias("item"))))
     return found.select(
@@ -34,5 +33,5 @@ def quit_answer_patterns(spark: SparkSession, root: str) -> DataFrame:
         F.size("items").alias("items"),
         F.col("rows").alias("responses"),
         F.col("hits").alias("quitting"),
-        (F.col("hits") / F.col("rows") / F.lit(usual or None)).cast("double").alias("lift"),
+        (F.col("hits") / F.col("rows") / F.nullif("share", F.lit(0.0))).alias("lift"),
     )

@@ -18,6 +18,7 @@ from tabulo.operators.privacy import geometric_noise, with_noise
 from tabulo.operators.survival import stage_survival
 from tabulo.plans.depth import reliability, survey_report_intervals
 from tabulo.plans.motivation import motivation_survey_report
+from tabulo.plans.quitting import quit_answer_patterns
 from tabulo.plans.release import EPSILON, public_noisy_frequencies, spent_privacy_budget
 
 START = datetime(2025, 1, 1)
@@ -97,6 +98,38 @@ def test_patterns_equal_counting_every_combination(spark):
     assert outcome_patterns(empty, "items", "hit", 5).count() == 0
 
 
+def test_patterns_are_returned_as_counted(spark):
+    rows = [(["a=1", "b=1"], True), (["a=1", "b=1"], False), (["a=1"], False), ([], False)]
+    got = outcome_patterns(spark.createDataFrame(rows, "items array<string>, hit boolean"), "items", "hit", 50)
+    assert sorted((r["items"], r["rows"], r["hits"], r["share"]) for r in got.collect()) == [
+        (["a=1"], 3, 1, 0.25), (["a=1", "b=1"], 2, 1, 0.25), (["b=1"], 2, 1, 0.25)
+    ]
+    # Using the result must not go through the rows again.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "frequent_sets" in plan and "ExistingRDD" not in plan and "Join" not in plan
+
+
+def test_quit_patterns_with_missing_answers_and_copies(spark, tmp_path):
+    # Made-up responses: one stands twice, one has no codable answer to the outcome, others leave questions out.
+    questions = [("research", "lacks_time", "likert", 1), ("research", "thought_quitting", "yes_no", 2)]
+    spark.createDataFrame(questions, "form_kind string, alias string, scale string, position int").write.parquet(f"{tmp_path}/questions.parquet")
+    labels = [("likert", "low", 1), ("likert", "high", 5), ("yes_no", "yes", 1), ("yes_no", "no", 0)]
+    spark.createDataFrame(labels, "scale string, label string, code int").write.parquet(f"{tmp_path}/scale_labels.parquet")
+    answers = [("high", "yes", "a "), ("high", "yes", "a "), ("high", "no", None), (None, "no", "a"), ("?", "no", ""), ("high", None, "a")]
+    rows = [(max(i, 1), *row) for i, row in enumerate(answers)]
+    schema = "response_id long, lacks_time string, thought_quitting string, role string"
+
+    def patterns(folder, rows):
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{folder}/research_responses.parquet")
+        return sorted(map(tuple, quit_answer_patterns(spark, str(folder)).collect()))
+
+    assert patterns(tmp_path, rows) == [
+        ("lacks_time=5", 1, 2, 1, 2.0), ("lacks_time=5 & role=a", 2, 1, 1, 4.0), ("role=", 1, 1, 0, 0.0), ("role=a", 1, 2, 1, 2.0)
+    ]
+    assert patterns(tmp_path, [r for r in rows if r[2] != "yes"])[0] == ("lacks_time=5", 1, 1, 0, None)
+    assert patterns(tmp_path, []) == []
+
+
 def test_reliability_equals_its_definition():
     rng = np.random.default_rng(9)
     x = np.clip(rng.integers(1, 6, (60, 1)) + rng.integers(-1, 2, (60, 4)), 1, 5)
