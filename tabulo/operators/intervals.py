Report intervals (survey_report_intervals): bring people's answers together before unpivoting them

Symptom: The intervals shuffled every report entry by person twice, about eight to ten rows for each response, with all its key texts.
Evidence: On 521,000 responses, 307 MB of shuffle written and 484 MB read, 2,096 CPU seconds a GB; 270 MB of the shuffle were entries keyed by person. The most memory in a task was 320 MB.
Fix: Equal answers of a person are merged and moved while a response is still one row; its entries are made, counted and sorted inside the person's partition, in one sort instead of two.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1009 -> 766 s, shuffle 3.30 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 1057 -> 336 MB; at 6 GB of input CPU 6196 -> 3244 s, shuffle 13.95 -> 7.02 GB, spill 4.27 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 80 -> 12 s, peak JVM execution memory of a task 1229 -> 604 MB; with hot keys, at 1 GB of input CPU 996 -> 705 s, shuffle 3.30 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 1057 -> 336 MB.

@@ -10,24 +10,29 @@ from pyspark.sql import functions as F
 Z_95 = 1.96
 
 
-def share_intervals(entries: DataFrame, base: list[str], values: list[str], person: str, z: float = Z_95) -> DataFrame:
+def share_intervals(
+    entries: DataFrame, base: list[str], values: list[str], person: str, z: float = Z_95, times: str | None = None
+) -> DataFrame:
     """One row per ``base`` and ``values`` with the interval of its share of the base's entries.
 
-    ``entries`` has one row per answer counted. People, not answers, are taken as drawn at
-    random: the spread is that of each person's part in the share (a cluster estimate).
-    Returns ``people`` of the base and ``low`` and ``high`` in percent, cut at 0 and 100; both are
-    null if everyone has the same share. Null values match each other.
+    ``entries`` has one row per answer counted; with the column ``times`` a row stands for so many.
+    People, not answers, are taken as drawn at random: the spread is that of each person's part in
+    the share (a cluster estimate). Returns ``people`` of the base and ``low`` and ``high`` in
+    percent, cut at 0 and 100; both are null if everyone has the same share. Null values match
+    each other.
 
     Entries are counted per person first. Everything after that adds up products of these
-    counts, so no base is gathered in one task.
+    counts, so no base is gathered in one task. Entries partitioned by person are not shuffled
+    until then.
     """
-    own = entries.groupBy(*base, *values, person).agg(F.count("*").alias("h"))
-    # A person's few rows of a base: their total n, and one row that stands for the person.
-    person_base = Window.partitionBy(*base, person)
+    own = entries.groupBy(*base, *values, person).agg((F.sum(times) if times else F.count("*")).alias("h"))
+    # A person's few rows of a base: their total n, and one row that stands for the person. The
+    # person comes first, as the key by which rows differ soonest, and one sort serves both.
+    person_base = Window.partitionBy(person, *base).orderBy(*values)
     parts = own.withColumns(
         {
-            "n": F.sum("h").over(person_base),
-            "one": (F.row_number().over(person_base.orderBy(*values)) == 1).cast("int"),
+            "n": F.sum("h").over(person_base.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "one": (F.row_number().over(person_base) == 1).cast("int"),
         }
     )
     h, n = F.col("h").cast("double"), F.col("n").cast("double")

@@ -13,7 +13,7 @@ from tabulo.functions.text import clean
 from tabulo.operators.encode import LIKERT, YES_NO
 from tabulo.operators.intervals import share_intervals
 from tabulo.operators.report import CROSSTAB, FREQUENCY, REPORT_COLUMNS, survey_report
-from tabulo.plans.codebook import LIKERT_COLUMNS, encoded_responses
+from tabulo.plans.codebook import LIKERT_COLUMNS, REPORT_FREQUENCIES, REPORT_PAIRS, derived_name, encoded_responses
 from tabulo.plans.motivation import cohort_entries
 from tabulo.plans.perceptions import coded_answers
 from tabulo.session import output_folder, write_and_read
@@ -69,24 +69,35 @@ def perception_subtotals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _answers_by_person(df: DataFrame, cohort: str) -> DataFrame:
+    """The answers that the report shows, per person: equal ones as one row, ``times`` their number.
+
+    A person's rows share a partition. They are moved while a response is still one row, not one
+    per table of the report, and merged first, so a key that very many responses share brings
+    only its different answers.
+    """
+    asked = dict.fromkeys([*REPORT_FREQUENCIES[cohort], *[q for c, *pair in REPORT_PAIRS if c == cohort for q in pair]])
+    answers = [*[clean(q).alias(q) for q in asked], *[derived_name(cohort, q) for q in asked]]
+    return df.groupBy("respondent_key", *answers).agg(F.count("*").alias("times")).repartition("respondent_key")
+
+
 def survey_report_intervals(spark: SparkSession, root: str) -> DataFrame:
     """The two-cohort report with a 95 % interval for every percentage; written to a folder.
 
     People who answered more than once count as one draw each.
     """
-    entries = [
-        cohort_entries(encoded_responses(spark, root, c, extra=("respondent_key",)), c, ("respondent_key",)) for c in (GENERAL, RESEARCH)
-    ]
-    counted = reduce(DataFrame.unionByName, entries).where(
+    cohorts = {c: encoded_responses(spark, root, c, extra=("respondent_key",)) for c in (GENERAL, RESEARCH)}
+    own = [cohort_entries(_answers_by_person(df, c), c, ("respondent_key", "times")) for c, df in cohorts.items()]
+    counted = reduce(DataFrame.unionByName, own).where(
         (F.col("kind") == FREQUENCY) | (F.col("row_value").isNotNull() & F.col("col_value").isNotNull())
     )
     # A frequency is a share of its question, a cell of a two-way table one of its row.
     counted = counted.withColumn("row", F.when(F.col("kind") == CROSSTAB, F.col("row_value")))
     base = ["cohort", "kind", "row_question", "col_question", "row"]
-    intervals = share_intervals(counted, base, ["row_value", "col_value"], "respondent_key").drop("row")
+    intervals = share_intervals(counted, base, ["row_value", "col_value"], "respondent_key", times="times").drop("row")
     keys = [c for c in REPORT_COLUMNS if c not in ("count", "percent")]
     renamed = intervals.select(*[F.col(k).alias(f"_{k}") for k in keys], "people", "low", "high")
-    report = survey_report([e.drop("respondent_key") for e in entries])
+    report = survey_report([cohort_entries(df, c) for c, df in cohorts.items()])
     same = reduce(lambda a, b: a & b, [report[k].eqNullSafe(renamed[f"_{k}"]) for k in keys])
     out = report.join(renamed, same).select(*REPORT_COLUMNS, "people", "low", "high")
     return write_and_read(out, output_folder(spark, "survey_report_intervals"))

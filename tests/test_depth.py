@@ -10,12 +10,14 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabulo.operators.asof import with_latest_before
 from tabulo.operators.intervals import share_intervals
 from tabulo.operators.patterns import outcome_patterns
 from tabulo.operators.privacy import geometric_noise, with_noise
 from tabulo.operators.survival import stage_survival
+from tabulo.plans import depth
 from tabulo.plans.depth import reliability, survey_report_intervals
 from tabulo.plans.motivation import motivation_survey_report
 from tabulo.plans.quitting import quit_answer_patterns
@@ -70,6 +72,22 @@ def test_intervals_follow_the_cluster_formula(spark):
         assert (r.low, r.high) == pytest.approx((max(0, 100 * (p - 1.96 * se)), min(100, 100 * (p + 1.96 * se))))
 
 
+def test_intervals_count_merged_entries_alike(spark):
+    rng = random.Random(10)
+    rows = [(b, rng.choice(["x", "y", None]), rng.choice(["p1", "p2", "p3", None])) for b in "tu" for _ in range(40)]
+    entries = spark.createDataFrame(rows, "b string, v string, person string")
+    merged = entries.groupBy("b", "v", "person").agg(F.count("*").alias("times"))
+    plain, fewer = (share_intervals(df, ["b"], ["v"], "person", times=t) for df, t in ((entries, None), (merged, "times")))
+    assert sorted(map(str, fewer.collect())) == sorted(map(str, plain.collect()))
+
+
+def test_intervals_gather_people_before_the_answers_are_unpivoted(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(depth, "write_and_read", lambda df, path: df)
+    plan = survey_report_intervals(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "respondent_key" in line]
+    assert shuffles and not [line for line in shuffles if "row_question" in line]
+
+
 def test_intervals_surround_the_report(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     got = survey_report_intervals(spark, root)
