Question associations (question_associations): pair a response's codes in two steps

Symptom: Counting the pairs of questions took nearly all of the query's time.
Evidence: On 521,000 responses, 2,138 CPU seconds a GB and 17 s; 125 of 131 task CPU seconds went to one stage, which built all pairs of a response, with the questions' names, in a single expression.
Fix: Each code is paired with those of the later questions, in two small steps that skip missing answers early, and pairs are counted by the questions' places; names are added to the counts.
Effect: at 1 GB of input CPU 998 -> 264 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 86 -> 8 s, peak JVM execution memory of a task 755 -> 722 MB; at 6 GB of input CPU 6215 -> 850 s, shuffle 4.13 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 85 -> 9 s, peak JVM execution memory of a task 722 -> 722 MB; with hot keys, at 1 GB of input CPU 1005 -> 239 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 91 -> 7 s, peak JVM execution memory of a task 755 -> 722 MB.

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import unicodedata
 from functools import reduce
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -73,16 +72,18 @@ def question_associations(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for cohort in (GENERAL, RESEARCH):
         scales = coded_questions(spark, root, cohort)
-        pairs = [
-            F.struct(F.lit(a).alias("question_a"), F.lit(b).alias("question_b"), F.col(a).alias("a"), F.col(b).alias("b"))
-            for a, b in combinations(scales, 2)
-        ]
-        if pairs:
-            df = coded_answers(spark, root, cohort, scales)
-            parts.append(df.select(F.lit(cohort).alias("cohort"), F.inline(F.array(*pairs))))
+        if len(scales) > 1:
+            df = coded_answers(spark, root, cohort, scales).select(F.array(*scales).alias("codes"))
+            # Each code, then each code of a later question: i and i + 1 + j are the questions' places.
+            first = df.select("codes", F.posexplode("codes").alias("i", "a")).where("a is not null")
+            later = F.slice("codes", F.col("i") + 2, F.size("codes"))
+            pairs = first.select("i", "a", F.posexplode(later).alias("j", "b")).where("b is not null")
+            counts = pairs.groupBy("i", "j", "a", "b").agg(F.count("*").alias("cell"))
+            names, i, j = F.array(*map(F.lit, scales)), F.col("i"), F.col("j")
+            questions = names[i].alias("question_a"), names[i + 1 + j].alias("question_b")
+            parts.append(counts.select(F.lit(cohort).alias("cohort"), *questions, "a", "b", "cell"))
     keys = ["cohort", "question_a", "question_b"]
-    cells = reduce(DataFrame.unionByName, parts).where("a is not null and b is not null")
-    cells = cells.groupBy(*keys, "a", "b").agg(F.count("*").alias("cell"))
+    cells = reduce(DataFrame.unionByName, parts)
     row, col = (F.sum("cell").over(Window.partitionBy(*keys, side)) for side in ("a", "b"))
     fit = F.col("cell").cast("double") ** 2 / (row.cast("double") * col)
     tables = cells.withColumn("fit", fit).groupBy(*keys).agg(

@@ -49,6 +49,21 @@ def test_associations_equal_expected_counts(spark, root, coded):
         assert got[a, b].cramers_v == pytest.approx(np.sqrt(chi / len(both) / (min(seen.shape) - 1)), abs=1e-6)
 
 
+def test_associations_with_missing_answers_and_copies(spark, tmp_path):
+    # Made-up responses: one stands twice, others leave a question out or give no known answer.
+    questions = [("general", q, LIKERT, i) for i, q in enumerate(("late", "early", "middle"))] + [("research", "late", LIKERT, 1)]
+    spark.createDataFrame(questions, "form_kind string, alias string, scale string, position int").write.parquet(f"{tmp_path}/questions.parquet")
+    spark.createDataFrame([(LIKERT, "low", 1), (LIKERT, "high", 5)], "scale string, label string, code int").write.parquet(f"{tmp_path}/scale_labels.parquet")
+    rows = [(1, "low", "low ", None), (1, "low", "low ", None), (2, "high", "high", "?"), (3, None, "low", "high"), (4, None, None, None)]
+    for name in ("general_responses", "research_responses"):
+        spark.createDataFrame(rows, "response_id long, late string, early string, middle string").write.parquet(f"{tmp_path}/{name}.parquet")
+    got = p.question_associations(spark, str(tmp_path))
+    assert sorted(map(tuple, got.collect())) == [("general", "early", "middle", 1, 0.0, None), ("general", "late", "early", 2, 2.0, 1.0)]
+    # Codes are paired in two steps, not by one expression that builds every pair of a response.
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate posexplode") == 2 and "inline" not in plan
+
+
 def test_motivation_is_the_first_component(spark, root, coded):
     x = coded.set_index("response_id")[list(LIKERT_COLUMNS[GENERAL])].astype(float)
     z = ((x - x.mean()) / x.std()).fillna(0)
