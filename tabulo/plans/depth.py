Report intervals (survey_report_intervals): split people's answers finer, so tasks stay small on large tables

Symptom: Since people's answers are unpivoted after the shuffle, a task holds several entries for every row it reads, and on larger tables it needed more memory than before that change.
Evidence: On 5.2 million responses, a fifth of them with one respondent key, the largest task held 738 MB; when entries were shuffled it was 504 MB (local session, 32 shuffle partitions).
Fix: These rows get twice the session's number of shuffle partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1009 -> 766 s, shuffle 3.30 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 1057 -> 336 MB; at 6 GB of input CPU 6196 -> 3244 s, shuffle 13.95 -> 7.02 GB, spill 4.27 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 80 -> 12 s, peak JVM execution memory of a task 1229 -> 604 MB; with hot keys, at 1 GB of input CPU 996 -> 705 s, shuffle 3.30 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 1057 -> 336 MB.

@@ -74,11 +74,13 @@ def _answers_by_person(df: DataFrame, cohort: str) -> DataFrame:
 
     A person's rows share a partition. They are moved while a response is still one row, not one
     per table of the report, and merged first, so a key that very many responses share brings
-    only its different answers.
+    only its different answers. Each row is unpivoted into several there, so they get twice the
+    usual number of partitions.
     """
+    partitions = 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     asked = dict.fromkeys([*REPORT_FREQUENCIES[cohort], *[q for c, *pair in REPORT_PAIRS if c == cohort for q in pair]])
     answers = [*[clean(q).alias(q) for q in asked], *[derived_name(cohort, q) for q in asked]]
-    return df.groupBy("respondent_key", *answers).agg(F.count("*").alias("times")).repartition("respondent_key")
+    return df.groupBy("respondent_key", *answers).agg(F.count("*").alias("times")).repartition(partitions, "respondent_key")
 
 
 def survey_report_intervals(spark: SparkSession, root: str) -> DataFrame:
